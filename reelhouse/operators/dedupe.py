@@ -27,7 +27,8 @@ from reelhouse.schemas import EVENT_KEY, SILVER_SCHEMA
 def winner_order(df: DataFrame, keys: list[str], by: str = "bronze_ingested_at", measure: str = "watch_seconds"):
     """Sort order that puts the surviving copy of an event first."""
     rest = [c for c in df.columns if c not in keys and c not in (by, measure)]
-    return [F.col(by).desc_nulls_last(), F.col(measure).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in rest]
+    first = [F.col(c).desc_nulls_last() for c in (by, measure) if c in df.columns]
+    return first + [F.col(c).asc_nulls_last() for c in rest]
 
 
 def dedupe_latest(

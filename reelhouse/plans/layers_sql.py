@@ -177,3 +177,38 @@ FROM silver_events GROUP BY 1, 2
 HAVING count(CASE WHEN event_type = 'play_complete' THEN 1 END) = 0
    AND count(CASE WHEN event_type = 'abandon' THEN 1 END) >= 1
 """
+
+# The Silver increment as silver_build appends it, without the insert time.
+SILVER_BUILD_SQL = f"""
+WITH {CLEANED_INCREMENT_CTE}, {_latest('increment')} SELECT * FROM events
+"""
+
+
+def _per_run(source: str) -> str:
+    return f"""SELECT * EXCLUDE (copy_rank) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY user_id, content_id, event_type, event_ts, ingestion_run_id
+    ORDER BY watch_seconds DESC NULLS LAST, content_title ASC NULLS LAST, genre ASC NULLS LAST,
+             device ASC NULLS LAST, ingestion_batch_ts ASC NULLS LAST, source_file ASC NULLS LAST) AS copy_rank
+  FROM {source}) WHERE copy_rank = 1"""
+
+
+# Every pending run deduplicated on its own, without the insert time.
+SILVER_CATCH_UP_BY_RUN_SQL = f"""
+WITH {CLEANED_INCREMENT_CTE} {_per_run('increment')}
+"""
+
+# All of Bronze cleaned and deduplicated within each run, as the Silver stream inserts it.
+SILVER_STREAM_INSERT_SQL = f"""
+WITH cleaned AS (
+  SELECT user_id, content_id, content_title, genre, event_type, watch_seconds, coalesce(device, 'unknown') AS device,
+         {PARSED_TS} AS event_ts, ingestion_batch_ts, ingestion_run_id, bronze_ingested_at, source_file
+  FROM bronze_events) {_per_run('cleaned')}
+"""
+
+# The merged Silver snapshot without the insert time (which only breaks ties between identical copies).
+SILVER_MERGE_LATEST_SQL = f"""
+WITH {CLEANED_INCREMENT_CTE},
+both_layers AS (SELECT {_SILVER_COLS} FROM silver_events UNION ALL SELECT * FROM increment),
+{_latest('both_layers')} SELECT * FROM events
+"""

@@ -47,7 +47,13 @@ def observed_write(df: DataFrame, write, **metrics) -> dict:
     obs = Observation(f"write_{uuid.uuid4().hex}")
     exprs = [F.count(F.lit(1)).alias("rows")] + [m.alias(k) for k, m in metrics.items()]
     write(df.observe(obs, *exprs))
-    got = obs.get
+    try:
+        got = obs.get
+    except Exception:
+        # No metrics arrive when the write saw no row at all.
+        if df.isEmpty():
+            return {"rows": 0, **{k: None for k in metrics}}
+        raise
     return {"rows": int(got.get("rows", 0) or 0), **{k: got.get(k) for k in metrics}}
 
 
