@@ -57,13 +57,13 @@ def genre_watch_time(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id", "genre").agg(F.sum("watch_seconds").alias("genre_watch_seconds"))
 
 
-def genre_affinity(events: DataFrame) -> DataFrame:
-    """Each genre's share of the user's all-time watch seconds, for non-NULL users.
+def genre_shares(events: DataFrame) -> DataFrame:
+    """Each genre's share of the user's all-time watch seconds; the NULL user is a group too.
 
     The user total is a window sum over the already aggregated (user, genre)
     rows, which avoids a second aggregation of the events and a join.
     """
-    genre_time = genre_watch_time(events.where(F.col("user_id").isNotNull()))
+    genre_time = genre_watch_time(events)
     per_user = Window.partitionBy("user_id")
     return (
         genre_time.withColumn("user_watch_seconds", F.sum("genre_watch_seconds").over(per_user))
@@ -72,6 +72,16 @@ def genre_affinity(events: DataFrame) -> DataFrame:
     )
 
 
+def genre_affinity(events: DataFrame) -> DataFrame:
+    """Genre shares of non-NULL users.
+
+    The NULL-user group is dropped after aggregating, so the plan over the
+    deduplicated events stays identical to the other branches that read them
+    and Spark reuses their shuffle.
+    """
+    return genre_shares(events).where(F.col("user_id").isNotNull())
+
+
 def top_genre_by_share(affinity: DataFrame) -> DataFrame:
     """One row per user: the highest share (NULL last), ties to the smallest genre, NULL genre last."""
     w = Window.partitionBy("user_id").orderBy(
@@ -88,6 +98,11 @@ def user_top_genre(events: DataFrame) -> DataFrame:
     return top_genre_by_share(genre_affinity(events))
 
 
+def _top_genre_any_user(events: DataFrame) -> DataFrame:
+    # Includes the NULL user, whose row never matches the equality join below.
+    return top_genre_by_share(genre_shares(events))
+
+
 def rank_genres(events: DataFrame) -> DataFrame:
     """Every genre of every user ranked by all-time seconds (NULL last), then genre (NULL last)."""
     w = Window.partitionBy("user_id").orderBy(
@@ -96,6 +111,21 @@ def rank_genres(events: DataFrame) -> DataFrame:
     return genre_watch_time(events).withColumn("genre_rank", F.row_number().over(w))
 
 
+def _attach_per_user(daily: DataFrame, per_user: DataFrame, cols: list[str]) -> DataFrame:
+    """Left-join per-user columns onto daily rows; a NULL user gets NULLs.
+
+    The join is null-safe and the NULL user's values are blanked afterwards.
+    A plain equality join would make Spark infer ``user_id IS NOT NULL`` on
+    the per-user side and push it into that side's scan; the two branches
+    over the deduplicated events would then differ and Spark could not reuse
+    the deduplication shuffle of one for the other.
+    """
+    other = per_user.withColumnRenamed("user_id", "_per_user_id")
+    joined = daily.join(other, daily["user_id"].eqNullSafe(other["_per_user_id"]), "left")
+    known = F.col("user_id").isNotNull()
+    return joined.select(*daily.columns, *[F.when(known, F.col(c)).alias(c) for c in cols])
+
+
 def user_features(events: DataFrame) -> DataFrame:
     """The daily feature table: daily metrics, all-time top genre with its share, churn flag.
 
@@ -104,14 +134,17 @@ def user_features(events: DataFrame) -> DataFrame:
     look-ahead-free variant.  A NULL user matches no top genre.
     """
     daily = daily_watch_metrics(events)
-    top = user_top_genre(events)
-    return daily.join(top, "user_id", "left").select(*FEATURE_COLUMNS)
+    top = _top_genre_any_user(events)
+    return _attach_per_user(daily, top, ["top_genre", "genre_affinity_score"]).select(*FEATURE_COLUMNS)
 
 
 def top_genre_by_seconds(events: DataFrame) -> DataFrame:
-    """The warehouse form of the top-genre rule: the genre with the most seconds."""
+    """The warehouse form of the top-genre rule: the genre with the most seconds.
+
+    The NULL user keeps a row here too; the equality join drops it.
+    """
     return (
-        rank_genres(events.where(F.col("user_id").isNotNull()))
+        rank_genres(events)
         .where(F.col("genre_rank") == 1)
         .select("user_id", F.col("genre").alias("top_genre"))
     )
@@ -120,7 +153,7 @@ def top_genre_by_seconds(events: DataFrame) -> DataFrame:
 def feature_view_frame(events: DataFrame) -> DataFrame:
     """Daily features with the seconds-ranked top genre and no score column."""
     daily = daily_watch_metrics(events)
-    return daily.join(top_genre_by_seconds(events), "user_id", "left").select(
+    return _attach_per_user(daily, top_genre_by_seconds(events), ["top_genre"]).select(
         *DAILY_COLUMNS, "top_genre", "churn_risk_flag"
     )
 
