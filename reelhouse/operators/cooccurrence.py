@@ -16,9 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.ids import dense_ids
+
 PARTIAL_SCHEMA = "title_a_idx int, title_b_idx int, shared long"
 
 
@@ -89,9 +91,8 @@ def co_watched_title_pairs(
         .select("user_id", "content_id")
         .distinct()
     )
-    # Dense title numbers; one row per title of the catalogue, not per event.
-    titles = watched.select("content_id").distinct()
-    titles = titles.withColumn("title_idx", (F.row_number().over(Window.orderBy("content_id")) - 1).cast("int"))
+    # Dense title numbers 0..T-1, one row per title of the catalogue.
+    titles = dense_ids(watched, "content_id", "title_idx")
     # Adaptive execution broadcasts the title numbers once their measured size is small.
     incidence = watched.join(titles, "content_id").select("user_id", "title_idx")
     # All of a user's titles must meet in one task; a user has at most one row per title.
@@ -100,8 +101,9 @@ def co_watched_title_pairs(
     )
     pairs = partial.groupBy("title_a_idx", "title_b_idx").agg(F.sum("shared").alias("shared_users"))
     pairs = pairs.where(F.col("shared_users") >= min_users)
-    a = titles.select(F.col("title_idx").alias("title_a_idx"), F.col("content_id").alias("title_a"))
-    b = titles.select(F.col("title_idx").alias("title_b_idx"), F.col("content_id").alias("title_b"))
+    a = titles.select(F.col("title_idx").alias("title_a_idx"), F.col("content_id").alias("_a"))
+    b = titles.select(F.col("title_idx").alias("title_b_idx"), F.col("content_id").alias("_b"))
+    # Each unordered pair appears once; name it with the smaller title first.
     return pairs.join(a, "title_a_idx").join(b, "title_b_idx").select(
-        "title_a", "title_b", "shared_users"
+        F.least("_a", "_b").alias("title_a"), F.greatest("_a", "_b").alias("title_b"), "shared_users"
     )

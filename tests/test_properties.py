@@ -52,3 +52,15 @@ def test_shares_sum_to_one_for_positive_totals(spark, rows):
     for r in per_user:
         if r.t is not None and r.t > 0:
             assert abs(r.s - 1.0) < 1e-9
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="abcXY", min_size=0, max_size=3)), min_size=0, max_size=40))
+def test_dense_ids_number_each_value_once(spark, values):
+    from reelhouse.operators.ids import dense_ids
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = dense_ids(df, "v", "i", buckets=3).collect()
+    distinct = {v for v in values if v is not None}
+    assert {r.v for r in got} == distinct
+    assert sorted(r.i for r in got) == list(range(len(distinct)))
