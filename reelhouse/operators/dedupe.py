@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import fill_sentinel, ntz_literal, parse_event_time, utc_now
+from reelhouse.operators.ranking import top_n_per_group
 from reelhouse.schemas import EVENT_KEY, SILVER_SCHEMA
 
 
@@ -39,8 +40,7 @@ def dedupe_latest(
 ) -> DataFrame:
     """Keep one whole row per key: latest ``by``, then highest ``measure``, then the other columns."""
     keys = list(keys or EVENT_KEY)
-    w = Window.partitionBy(*keys).orderBy(*winner_order(df, keys, by, measure))
-    return df.withColumn("_copy_rank", F.row_number().over(w)).where(F.col("_copy_rank") == 1).drop("_copy_rank")
+    return top_n_per_group(df, keys, winner_order(df, keys, by, measure), 1)
 
 
 def dedupe_within_run(df: DataFrame, run: str = "ingestion_run_id") -> DataFrame:
@@ -78,3 +78,8 @@ def rows_after(df: DataFrame, mark: _dt.datetime | None, col: str = "bronze_inge
     if mark is None:
         return df
     return df.where(F.col(col) > ntz_literal(mark))
+
+
+def high_water_mark(df: DataFrame, col: str = "bronze_ingested_at") -> _dt.datetime | None:
+    """Largest ingestion time of an increment (one value reaches the driver)."""
+    return df.agg(F.max(col)).collect()[0][0]

@@ -158,6 +158,13 @@ def feature_view_frame(events: DataFrame) -> DataFrame:
     )
 
 
+def attach_daily_feature(daily: DataFrame, other: DataFrame) -> DataFrame:
+    """One-to-one left join of another per-user-day table; NULL user and NULL day match themselves."""
+    o = other.withColumnRenamed("user_id", "_o_user").withColumnRenamed("event_date", "_o_day")
+    cond = daily["user_id"].eqNullSafe(o["_o_user"]) & daily["event_date"].eqNullSafe(o["_o_day"])
+    return daily.join(o, cond, "left").drop("_o_user", "_o_day")
+
+
 def preview(features: DataFrame, n: int = 20) -> DataFrame:
     """First ``n`` rows by user, then day, NULLs first; a distributed top-n, not a full sort."""
     return features.orderBy(F.col("user_id").asc_nulls_first(), F.col("event_date").asc_nulls_first()).limit(n)

@@ -24,14 +24,35 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files split into fewer tasks than there are cores.
+
+    A table written as one large row group is read by a single task, and all
+    work before the first shuffle would run on one core.  A round-robin
+    repartition fixes that at the price of one exchange, which pays off where
+    the per-row work is heavy (parsing JSON landing lines).  Large inputs
+    already have many splits and are left untouched, so this never adds a
+    shuffle to a big scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Current contents of a Parquet table, read with its declared schema."""
     return spark.read.schema(schema).parquet(path)
 
 
+# Tables whose rows are parsed record by record (JSON text) before any shuffle.
+PARSE_HEAVY_TABLES = {"landing_lines"}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the event-pipeline tables by name, with its declared schema."""
-    return scan_table(spark, table_path(tables_dir, name), TABLE_SCHEMAS[name])
+    df = scan_table(spark, table_path(tables_dir, name), TABLE_SCHEMAS[name])
+    return spread_small_scan(df) if name in PARSE_HEAVY_TABLES else df
 
 
 def scan_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -109,6 +130,43 @@ def write_clustered(df: DataFrame, path: str, by: str, num_files: int | None = N
     return _observed_write(df, write)
 
 
+def insert_with_defaults(df: DataFrame, path: str, schema: StructType, defaults: dict, by: str | None = None) -> int:
+    """Append ``df``'s named columns to a table; omitted columns take ``defaults`` (else NULL).
+
+    Defaults are column expressions such as the insert time; the table's
+    column order and types come from ``schema``.
+    """
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif field.name in defaults:
+            cols.append(defaults[field.name].cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return append_partitioned(df.select(*cols), path, by)
+
+
+def register_layers(spark: SparkSession, root: str) -> list[str]:
+    """Declare the bronze, silver and gold schemas and the two event tables in the catalog; idempotent.
+
+    Tables are Parquet at fixed locations under ``root``, partitioned by
+    landing window, so the catalog and path-based jobs see the same files.
+    """
+    root = root.rstrip("/")
+    names = []
+    for layer in ("bronze", "silver", "gold"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{root}/{layer}'")
+    for layer, schema in (("bronze", TABLE_SCHEMAS["bronze_events"]), ("silver", TABLE_SCHEMAS["silver_events"])):
+        cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {layer}.events ({cols}) USING parquet "
+            f"PARTITIONED BY (ingestion_batch_ts) LOCATION '{root}/{layer}/events'"
+        )
+        names.append(f"{layer}.events")
+    return names
+
+
 COMMIT_SCHEMA = "snapshot_path string, rows bigint, committed_at timestamp_ntz"
 
 
