@@ -186,3 +186,25 @@ def trailing_churn_flag(daily: DataFrame, days: int = 7) -> DataFrame:
         .withColumn("trailing_churn_flag", churn_flag("window_completions", "window_abandons"))
         .select("user_id", "event_date", "window_completions", "window_abandons", "trailing_churn_flag")
     )
+
+
+def feature_drift_report(features: DataFrame) -> DataFrame:
+    """Per day: how the Gold features are distributed, to catch upstream breaks before training.
+
+    Exact, mergeable aggregates only (counts, sums, extremes, moments), so the
+    report is one partial-aggregated pass over the feature table.
+    """
+    secs = F.col("total_watch_seconds")
+    return features.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("user_id").alias("users"),
+        count_where(secs.isNull()).alias("null_watch_rows"),
+        F.avg(secs).alias("mean_watch_seconds"),
+        F.stddev_samp(secs).alias("stddev_watch_seconds"),
+        F.min(secs).alias("min_watch_seconds"),
+        F.max(secs).alias("max_watch_seconds"),
+        F.avg("distinct_titles_watched").alias("mean_titles"),
+        F.avg(F.col("churn_risk_flag").cast("double")).alias("churn_share"),
+        F.avg(F.col("top_genre").isNull().cast("double")).alias("null_top_genre_share"),
+        F.avg("genre_affinity_score").alias("mean_affinity_score"),
+    )

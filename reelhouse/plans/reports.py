@@ -235,3 +235,18 @@ def churn_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_features_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_features(events(spark, tables_dir))
+
+
+# Added monitoring reports
+
+
+def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day distribution summaries of the Gold features."""
+    from reelhouse.operators.features import feature_drift_report as drift
+
+    return drift(user_features(events(spark, tables_dir)))
+
+
+def content_catalog_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles whose title text or genre differs between their events."""
+    return titles.content_catalog_conflicts(events(spark, tables_dir))

@@ -6,7 +6,7 @@ distributed plans (chunked lags, calendar-bounded windows) against a direct
 reading of the definition.
 """
 
-from reelhouse.plans.features_sql import DAILY_CTE, LATEST_EVENTS_CTE
+from reelhouse.plans.features_sql import DAILY_CTE, GOLD_USER_FEATURES_SQL, LATEST_EVENTS_CTE
 
 E = LATEST_EVENTS_CTE
 
@@ -416,3 +416,32 @@ PARTNER_ROW_FILTER_SQL = """
 SELECT * FROM silver_events WHERE content_id IN (
   SELECT content_id FROM content_grants WHERE principal = (SELECT min(principal) FROM content_grants))
 """
+
+
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH gold AS ({GOLD_USER_FEATURES_SQL})
+SELECT event_date, count(*) AS rows, count(DISTINCT user_id) AS users,
+       count(CASE WHEN total_watch_seconds IS NULL THEN 1 END) AS null_watch_rows,
+       avg(total_watch_seconds) AS mean_watch_seconds, stddev_samp(total_watch_seconds) AS stddev_watch_seconds,
+       min(total_watch_seconds) AS min_watch_seconds, max(total_watch_seconds) AS max_watch_seconds,
+       avg(distinct_titles_watched) AS mean_titles, avg(CAST(churn_risk_flag AS DOUBLE)) AS churn_share,
+       avg(CAST(top_genre IS NULL AS DOUBLE)) AS null_top_genre_share, avg(genre_affinity_score) AS mean_affinity_score
+FROM gold GROUP BY event_date
+"""
+
+CONTENT_CATALOG_CONFLICTS_SQL = f"""
+WITH {E},
+e AS (SELECT * FROM events WHERE content_id IS NOT NULL),
+s AS (SELECT content_id, count(*) AS events,
+             list_sort(list_distinct(list(genre) FILTER (WHERE genre IS NOT NULL))) AS genres,
+             bool_or(genre IS NULL) AS null_genre,
+             list_sort(list_distinct(list(content_title) FILTER (WHERE content_title IS NOT NULL))) AS titles,
+             bool_or(content_title IS NULL) AS null_title
+      FROM e GROUP BY 1),
+g AS (SELECT content_id, genre AS dominant_genre FROM (
+        SELECT content_id, genre, row_number() OVER (PARTITION BY content_id ORDER BY count(*) DESC, genre ASC NULLS LAST) AS r
+        FROM e GROUP BY content_id, genre) WHERE r = 1)
+SELECT s.content_id, s.events, s.genres, s.null_genre, s.titles, s.null_title, g.dominant_genre
+FROM s JOIN g USING (content_id)
+WHERE len(s.genres) + CAST(s.null_genre AS INTEGER) > 1 OR len(s.titles) + CAST(s.null_title AS INTEGER) > 1
+"""

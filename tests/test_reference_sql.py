@@ -35,7 +35,8 @@ user_lifetime_summary daily_active_users new_users_per_day retention_cohorts rea
 heavy_viewers title_reach title_daily_engagement title_completion_funnel top_titles_per_day co_watched_title_pairs
 abandon_time_histogram hourly_viewing_profile genre_daily_share device_daily_usage genre_pivot_per_user engagement_rollup
 genre_transitions watch_seconds_percentiles silver_pending_rows next_silver_mark silver_crash_audit redelivery_corrections
-duplicate_delivery_report late_arrival_report stage_row_counts lineage_by_run ingestion_latency_report partner_row_filter""".split()
+duplicate_delivery_report late_arrival_report stage_row_counts lineage_by_run ingestion_latency_report partner_row_filter
+feature_drift_report content_catalog_conflicts""".split()
 
 for _name in REPORTS:
     CASES[_name] = (getattr(reports, _name), getattr(reports_sql, f"{_name.upper()}_SQL"))
