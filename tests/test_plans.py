@@ -32,3 +32,14 @@ def test_feature_plan_stays_in_the_jvm(spark):
 def test_feature_scan_reads_only_needed_columns(spark):
     p = plan(features.daily_watch_metrics(spark, support.tables_dir("sf0.01")))
     assert "ReadSchema: struct<user_id:string,content_id:string" in p
+
+
+def test_feature_table_uses_one_join_and_one_silver_scan(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        p = plan(features.user_features(spark, support.tables_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    joins = sum(p.count(j) for j in ("SortMergeJoin", "BroadcastHashJoin", "ShuffledHashJoin", "BroadcastNestedLoopJoin"))
+    assert joins == 1
+    assert p.count("FileScan") == 1 and "ReusedExchange" in p
