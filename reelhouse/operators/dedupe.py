@@ -83,3 +83,33 @@ def rows_after(df: DataFrame, mark: _dt.datetime | None, col: str = "bronze_inge
 def high_water_mark(df: DataFrame, col: str = "bronze_ingested_at") -> _dt.datetime | None:
     """Largest ingestion time of an increment (one value reaches the driver)."""
     return df.agg(F.max(col)).collect()[0][0]
+
+
+def skip_when_empty(increment: DataFrame, fn) -> int:
+    """Run ``fn(increment)`` only when the increment has a row; otherwise write nothing and return 0.
+
+    ``isEmpty`` stops at the first row found, so the test costs at most one
+    small job, never a full count.
+    """
+    if increment.isEmpty():
+        return 0
+    return fn(increment)
+
+
+def incremental_by_mark(source: DataFrame, marks, job: str, fn, col: str = "bronze_ingested_at") -> int:
+    """Process the rows after ``job``'s saved mark with ``fn``, then advance the mark.
+
+    ``fn(increment)`` writes the increment and returns ``(rows, new_mark)``;
+    the mark is saved only after it returns, so a failure in between leaves
+    the mark behind and a retry sees the same increment.  With no new rows
+    nothing is written and the mark stays.
+    """
+    increment = rows_after(source, marks.current(job), col)
+
+    def run(inc: DataFrame) -> int:
+        rows, new_mark = fn(inc)
+        if new_mark is not None:
+            marks.save(job, new_mark)
+        return rows
+
+    return skip_when_empty(increment, run)

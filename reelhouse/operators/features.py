@@ -57,6 +57,11 @@ def genre_watch_time(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id", "genre").agg(F.sum("watch_seconds").alias("genre_watch_seconds"))
 
 
+def user_watch_time(events: DataFrame) -> DataFrame:
+    """All-time seconds per user; NULL when every value is NULL."""
+    return events.groupBy("user_id").agg(F.sum("watch_seconds").alias("user_watch_seconds"))
+
+
 def genre_shares(events: DataFrame) -> DataFrame:
     """Each genre's share of the user's all-time watch seconds; the NULL user is a group too.
 
@@ -135,7 +140,24 @@ def user_features(events: DataFrame) -> DataFrame:
     """
     daily = daily_watch_metrics(events)
     top = _top_genre_any_user(events)
-    return _attach_per_user(daily, top, ["top_genre", "genre_affinity_score"]).select(*FEATURE_COLUMNS)
+    return project_features(_attach_per_user(daily, top, ["top_genre", "genre_affinity_score"]))
+
+
+def project_features(df: DataFrame, with_score: bool = True) -> DataFrame:
+    """The published feature columns in order; without the score for the warehouse view."""
+    cols = FEATURE_COLUMNS if with_score else [c for c in FEATURE_COLUMNS if c != "genre_affinity_score"]
+    return df.select(*cols)
+
+
+def attach_ranked(daily: DataFrame, ranked: DataFrame, rank: int = 1, rank_col: str = "genre_rank") -> DataFrame:
+    """Left-join the rank-``rank`` row of a per-user ranking; the rank test sits in the join condition.
+
+    Days of users without such a row survive with NULLs, as a filter after
+    the join would not allow.
+    """
+    r = ranked.withColumnRenamed("user_id", "_ranked_user")
+    cond = daily["user_id"].eqNullSafe(r["_ranked_user"]) & (r[rank_col] == rank)
+    return daily.join(r, cond, "left").drop("_ranked_user", rank_col)
 
 
 def top_genre_by_seconds(events: DataFrame) -> DataFrame:
@@ -153,9 +175,11 @@ def top_genre_by_seconds(events: DataFrame) -> DataFrame:
 def feature_view_frame(events: DataFrame) -> DataFrame:
     """Daily features with the seconds-ranked top genre and no score column."""
     daily = daily_watch_metrics(events)
-    return _attach_per_user(daily, top_genre_by_seconds(events), ["top_genre"]).select(
-        *DAILY_COLUMNS, "top_genre", "churn_risk_flag"
-    )
+    ranked = rank_genres(events).select("user_id", F.col("genre").alias("_top"), "genre_rank")
+    joined = attach_ranked(daily, ranked)
+    # A NULL user matches no ranked genre.
+    joined = joined.withColumn("top_genre", F.when(F.col("user_id").isNotNull(), F.col("_top"))).drop("_top")
+    return project_features(joined, with_score=False)
 
 
 def attach_daily_feature(daily: DataFrame, other: DataFrame) -> DataFrame:

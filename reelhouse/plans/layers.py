@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import ntz_literal, utc_now
 from reelhouse.operators import governance, quality
-from reelhouse.operators.dedupe import clean_bronze, dedupe_latest, dedupe_within_run, rows_after
+from reelhouse.operators.dedupe import clean_bronze, dedupe_latest, dedupe_within_run, incremental_by_mark, rows_after
 from reelhouse.operators.features import feature_view_frame, user_features
 from reelhouse.plans.common import bronze, events, silver
 from reelhouse.schemas import (
@@ -124,21 +124,21 @@ def silver_build_job(
     With no new rows nothing is written and the mark stays.  The increment
     folder is named after the starting mark and overwritten on retry.
     """
-    mark = marks.current(SILVER_JOB)
-    increment = rows_after(bronze_df, mark)
-    if increment.isEmpty():
-        return 0
-    kept = dedupe_latest(clean_bronze(increment, processed_at))
-    target = f"{silver_path}/increment={_mark_token(mark)}"
-
-    def write(d: DataFrame) -> None:
-        d.hint("rebalance", "ingestion_batch_ts").write.mode("overwrite").partitionBy("ingestion_batch_ts").parquet(target)
-
-    # The newest copy of an event always survives, so the largest ingestion
-    # time among kept rows is the increment's largest.
-    got = observed_write(kept, write, new_mark=F.max("bronze_ingested_at"))
-    marks.save(SILVER_JOB, got["new_mark"])
-    return got["rows"]
+    token = _mark_token(marks.current(SILVER_JOB))
+
+    def append(increment: DataFrame):
+        kept = dedupe_latest(clean_bronze(increment, processed_at))
+        target = f"{silver_path}/increment={token}"
+
+        def write(d: DataFrame) -> None:
+            d.hint("rebalance", "ingestion_batch_ts").write.mode("overwrite").partitionBy("ingestion_batch_ts").parquet(target)
+
+        # The newest copy of an event always survives, so the largest ingestion
+        # time among kept rows is the increment's largest.
+        got = observed_write(kept, write, new_mark=F.max("bronze_ingested_at"))
+        return got["rows"], got["new_mark"]
+
+    return incremental_by_mark(bronze_df, marks, SILVER_JOB, append)
 
 
 def _marks_for(spark: SparkSession, tables_dir: str, work: str) -> MarkStore:
