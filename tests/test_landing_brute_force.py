@@ -49,7 +49,7 @@ def as_whole(v):
 
 
 def expected(lines):
-    """Rows the contract asks for, or None for a rejected line."""
+    """Rows the typed load should produce, and the rejected lines per file."""
     out, rejected = [], collections.Counter()
     for source_file, line in lines:
         if line is None or line.strip() == "":
