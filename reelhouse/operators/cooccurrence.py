@@ -12,15 +12,22 @@ for a large catalogue as well.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.ids import dense_ids
 
+# Functions of this module run inside Python tasks; pickle them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PARTIAL_SCHEMA = "title_a_idx int, title_b_idx int, shared long"
 
 

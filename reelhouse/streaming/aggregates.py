@@ -9,9 +9,12 @@ a folder per batch id; readers take the latest version of each group.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -80,6 +83,10 @@ def streaming_hourly_title_plays(spark: SparkSession, tables_dir: str, max_files
     return read_published(spark, f"{work}/updates", ["window_start", "content_id"], ["window_start", "content_id", "plays"])
 
 
+# Functions of this module run inside Python tasks; pickle them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ALERT_SCHEMA = "user_id string, event_date date, abandons long, action string"
 ALERT_STATE_SCHEMA = "completions long, abandons long"
 
