@@ -34,10 +34,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     already have many splits and are left untouched, so this never adds a
     shuffle to a big scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
