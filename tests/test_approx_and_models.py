@@ -84,3 +84,24 @@ def test_churn_model_beats_chance_on_held_out_users(spark):
     assert models.churn_holdout_auc(ev) > 0.6
     scored = models.churn_risk_model(ev)
     assert scored.where(F.col("churn_probability").isNull()).count() == 0
+
+
+def test_recommendations_fill_up_for_users_who_saw_almost_everything(spark):
+    # Made-up viewing: 12 titles; U0 has seen 11 of them, others only a few.
+    import datetime as dt
+
+    from reelhouse.schemas import SILVER_SCHEMA
+
+    day = dt.datetime(2026, 6, 1, 10)
+    rows = []
+    for u in range(8):
+        watched = range(11) if u == 0 else range(u % 4, u % 4 + 3)
+        for t in watched:
+            rows.append((f"U{u}", f"C{t:02d}", "t", "drama", "pause", 60 * (t + 1), "web", day + dt.timedelta(minutes=t),
+                         dt.datetime(2026, 6, 1), "r", dt.datetime(2026, 6, 2), "f", day))
+    rows.append(("U7", "C11", "t", "drama", "pause", 5, "web", day, dt.datetime(2026, 6, 1), "r", dt.datetime(2026, 6, 2), "f", day))
+    events_df = spark.createDataFrame(rows, SILVER_SCHEMA)
+    recs = models.title_recommendations(events_df, n=3, rank=4, max_iter=5)
+    per_user = {r.user_id: r.c for r in recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("c")).collect()}
+    assert per_user["U0"] == 1
+    assert all(per_user[f"U{u}"] == 3 for u in range(1, 8))
