@@ -170,7 +170,7 @@ def register_layers(spark: SparkSession, root: str) -> list[str]:
     return names
 
 
-COMMIT_SCHEMA = "snapshot_path string, rows bigint, committed_at timestamp_ntz"
+COMMIT_SCHEMA = "snapshot_path string, rows bigint, committed_at timestamp_ntz, watermark bigint"
 
 
 class SnapshotTable:
@@ -195,9 +195,14 @@ class SnapshotTable:
     def commits(self) -> DataFrame:
         return scan_or_empty(self.spark, self.commits_path, StructType.fromDDL(COMMIT_SCHEMA))
 
-    def current_path(self) -> str | None:
+    def current_commit(self):
+        """The latest commit row (path, rows, time, watermark), or None before the first write."""
         rows = self.commits().orderBy(F.col("committed_at").desc()).limit(1).collect()
-        return rows[0]["snapshot_path"] if rows else None
+        return rows[0] if rows else None
+
+    def current_path(self) -> str | None:
+        commit = self.current_commit()
+        return commit["snapshot_path"] if commit else None
 
     def read(self) -> DataFrame:
         path = self.current_path()
@@ -205,8 +210,12 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return scan_table(self.spark, path, self.schema).select(*self.schema.fieldNames())
 
-    def overwrite(self, df: DataFrame) -> int:
-        """Write ``df`` as the new snapshot (schema included) and commit it; returns its rows."""
+    def overwrite(self, df: DataFrame, watermark: int | None = None) -> int:
+        """Write ``df`` as the new snapshot (schema included) and commit it; returns its rows.
+
+        ``watermark`` is stored with the commit for callers that track how far
+        a snapshot reaches, such as the last stream batch it covers.
+        """
         now = utc_now()
         path = f"{self.root}/snapshots/{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
@@ -217,6 +226,6 @@ class SnapshotTable:
                 d.write.mode("errorifexists").parquet(path)
 
         rows = _observed_write(df, write)
-        commit = self.spark.createDataFrame([(path, rows, now)], COMMIT_SCHEMA)
+        commit = self.spark.createDataFrame([(path, rows, now, watermark)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
         return rows

@@ -24,22 +24,37 @@ from reelhouse.functions.columns import count_where, event_date, parse_event_tim
 from reelhouse.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from reelhouse.session import new_work_dir
 from reelhouse.sources.tables import scan_or_empty, table_path
-from reelhouse.streaming.common import drain, latest_per_key, stream_table, write_batch
-
-
-def publish_updates(spark: SparkSession, aggregated: DataFrame, log_path: str, checkpoint: str) -> None:
-    """Append the groups changed by each micro-batch to an update log."""
+from reelhouse.streaming.common import UpdateLog, drain, latest_per_key, stream_table, write_batch
+
+
+def publish_updates(
+    spark: SparkSession,
+    aggregated: DataFrame,
+    log_path: str,
+    checkpoint: str,
+    keys: list[str] | None = None,
+    compact_every: int | None = 20,
+) -> None:
+    """Append the groups changed by each micro-batch to an update log.
+
+    With ``keys``, the log is compacted after every ``compact_every`` batches,
+    so reading the current values touches one snapshot and the few newest
+    batch folders.
+    """
+    log = UpdateLog(spark, log_path, keys or [], aggregated.schema)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log_path, batch_id)
+        log.write(batch, batch_id)
+        if keys and compact_every and batch_id % compact_every == compact_every - 1:
+            log.compact(batch_id)
 
     drain(aggregated.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
 
 
 def read_published(spark: SparkSession, log_path: str, keys: list[str], columns: list[str]) -> DataFrame:
     """Current value of every group: its latest published version."""
-    log = spark.read.parquet(log_path)
-    return latest_per_key(log, keys).select(*columns)
+    schema = spark.read.parquet(f"{log_path.rstrip('/')}/batches").drop("batch_id").schema
+    return UpdateLog(spark, log_path, keys, schema).read().select(*columns)
 
 
 def daily_watch_totals(silver_stream: DataFrame) -> DataFrame:
@@ -60,7 +75,7 @@ def streaming_daily_watch(spark: SparkSession, tables_dir: str, max_files_per_tr
     """Keep per-user daily totals current from the Silver stream; read the published totals."""
     work = new_work_dir(spark, "streaming_daily_watch")
     feed = stream_table(spark, table_path(tables_dir, "silver_events"), SILVER_SCHEMA, max_files_per_trigger)
-    publish_updates(spark, daily_watch_totals(feed), f"{work}/updates", f"{work}/_checkpoint")
+    publish_updates(spark, daily_watch_totals(feed), f"{work}/updates", f"{work}/_checkpoint", ["user_id", "event_date"])
     return read_published(spark, f"{work}/updates", ["user_id", "event_date"], DAILY_COLUMNS)
 
 
@@ -79,7 +94,7 @@ def streaming_hourly_title_plays(spark: SparkSession, tables_dir: str, max_files
     """Count title starts per event-time hour from the Bronze feed; read the published counts."""
     work = new_work_dir(spark, "streaming_hourly_title_plays")
     feed = stream_table(spark, table_path(tables_dir, "bronze_events"), BRONZE_SCHEMA, max_files_per_trigger)
-    publish_updates(spark, hourly_title_plays(feed), f"{work}/updates", f"{work}/_checkpoint")
+    publish_updates(spark, hourly_title_plays(feed), f"{work}/updates", f"{work}/_checkpoint", ["window_start", "content_id"])
     return read_published(spark, f"{work}/updates", ["window_start", "content_id"], ["window_start", "content_id", "plays"])
 
 
