@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import activity, approx, cooccurrence, governance, models, quality, titles
+from reelhouse.operators.dedupe import rows_after
 from reelhouse.operators.features import daily_metrics, daily_watch_metrics, user_features
+from reelhouse.operators.features import feature_drift_report as feature_drift
 from reelhouse.plans.common import bronze, events, silver, silver_mark
 from reelhouse.sources.tables import read_table
 
@@ -231,8 +233,6 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_pending_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows after Silver's saved mark."""
-    from reelhouse.operators.dedupe import rows_after
-
     return rows_after(bronze(spark, tables_dir), silver_mark(spark, tables_dir))
 
 
@@ -289,9 +289,7 @@ def user_features_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day distribution summaries of the Gold features."""
-    from reelhouse.operators.features import feature_drift_report as drift
-
-    return drift(user_features(events(spark, tables_dir)))
+    return feature_drift(user_features(events(spark, tables_dir)))
 
 
 def content_catalog_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
