@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import churn_flag, count_where, event_date, safe_share
+from reelhouse.operators.dedupe import latest_events as dedupe_events
 
 DAILY_COLUMNS = [
     "user_id",
@@ -232,3 +233,43 @@ def feature_drift_report(features: DataFrame) -> DataFrame:
         F.avg(F.col("top_genre").isNull().cast("double")).alias("null_top_genre_share"),
         F.avg("genre_affinity_score").alias("mean_affinity_score"),
     )
+
+
+def late_event_impact(silver: DataFrame, grace_days: int = 1) -> DataFrame:
+    """Per event day: how many user-days the first daily build got wrong because of late events.
+
+    The first build after day D sees the Silver copies ingested before the
+    end of day D + ``grace_days``; the final state sees every copy.  Both are
+    deduplicated the same way (latest copy wins) and compared per user-day,
+    NULL user and NULL day included; a user-day absent from the first build
+    counts as changed.  The cutoff depends only on each row's own event day,
+    so both versions come from one scan without any join of rows.
+    """
+    day = event_date("event_ts")
+    cutoff = F.date_add(day, grace_days + 1).cast("timestamp_ntz")
+    on_time = F.col("event_ts").isNull() | (F.col("bronze_ingested_at") < cutoff)
+    early = daily_metrics(dedupe_events(silver.where(on_time)))
+    final = daily_metrics(dedupe_events(silver))
+    late_rows = (
+        silver.where(~on_time)
+        .groupBy(day.alias("event_date"))
+        .agg(F.count(F.lit(1)).alias("late_rows"))
+    )
+    e = early.select(*[F.col(c).alias(f"_e_{c}") for c in early.columns], F.lit(True).alias("_e_present"))
+    keys = e["_e_user_id"].eqNullSafe(final["user_id"]) & e["_e_event_date"].eqNullSafe(final["event_date"])
+    joined = final.join(e, keys, "left")
+    measures = ["total_watch_seconds", "distinct_titles_watched", "completions", "abandons"]
+    same = F.coalesce(F.col("_e_present"), F.lit(False))
+    for m in measures:
+        same = same & F.col(m).eqNullSafe(F.col(f"_e_{m}"))
+    per_day = joined.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("user_days"),
+        count_where(~same).alias("user_days_changed"),
+        (F.coalesce(F.sum("total_watch_seconds"), F.lit(0)) - F.coalesce(F.sum("_e_total_watch_seconds"), F.lit(0))).alias(
+            "late_watch_seconds"
+        ),
+    )
+    return per_day.join(late_rows, per_day["event_date"].eqNullSafe(late_rows["event_date"]), "left").select(
+        per_day["event_date"], "user_days", "user_days_changed",
+        F.coalesce("late_rows", F.lit(0)).alias("late_rows"), "late_watch_seconds",
+    )

@@ -8,6 +8,7 @@ from reelhouse.operators import activity, approx, cooccurrence, governance, mode
 from reelhouse.operators.dedupe import rows_after
 from reelhouse.operators.features import daily_metrics, daily_watch_metrics, user_features
 from reelhouse.operators.features import feature_drift_report as feature_drift
+from reelhouse.operators.features import late_event_impact as late_impact
 from reelhouse.plans.common import bronze, events, silver, silver_mark
 from reelhouse.sources.tables import read_table
 
@@ -295,3 +296,8 @@ def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def content_catalog_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles whose title text or genre differs between their events."""
     return titles.content_catalog_conflicts(events(spark, tables_dir))
+
+
+def late_event_impact(spark: SparkSession, tables_dir: str, grace_days: int = 1) -> DataFrame:
+    """Per event day: user-days whose first daily build was changed by events that arrived later."""
+    return late_impact(silver(spark, tables_dir), grace_days)

@@ -445,3 +445,51 @@ SELECT s.content_id, s.events, s.genres, s.null_genre, s.titles, s.null_title, g
 FROM s JOIN g USING (content_id)
 WHERE len(s.genres) + CAST(s.null_genre AS INTEGER) > 1 OR len(s.titles) + CAST(s.null_title AS INTEGER) > 1
 """
+
+
+def _silver_latest(source: str, name: str) -> str:
+    return f"""{name} AS (
+  SELECT * EXCLUDE (copy_rank) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY user_id, content_id, event_type, event_ts
+      ORDER BY bronze_ingested_at DESC NULLS LAST, watch_seconds DESC NULLS LAST,
+               content_title ASC NULLS LAST, genre ASC NULLS LAST, device ASC NULLS LAST,
+               ingestion_batch_ts ASC NULLS LAST, ingestion_run_id ASC NULLS LAST,
+               source_file ASC NULLS LAST, silver_processed_at ASC NULLS LAST) AS copy_rank
+    FROM {source}) WHERE copy_rank = 1)"""
+
+
+def _daily(source: str, name: str) -> str:
+    return f"""{name} AS (
+  SELECT user_id, CAST(event_ts AS DATE) AS event_date, sum(watch_seconds) AS s,
+         count(DISTINCT content_id) AS t,
+         count(CASE WHEN event_type = 'play_complete' THEN 1 END) AS c,
+         count(CASE WHEN event_type = 'abandon' THEN 1 END) AS a
+  FROM {source} GROUP BY 1, 2)"""
+
+
+# A copy is on time when it was ingested before the end of the day after its event day.
+LATE_EVENT_IMPACT_SQL = f"""
+WITH on_time AS (
+  SELECT * FROM silver_events
+  WHERE event_ts IS NULL OR bronze_ingested_at < CAST(CAST(event_ts AS DATE) + INTERVAL 2 DAY AS TIMESTAMP)),
+{_silver_latest('on_time', 'early_events')}, {_silver_latest('silver_events', 'final_events')},
+{_daily('early_events', 'early')}, {_daily('final_events', 'final')},
+cmp AS (
+  SELECT f.event_date, f.s AS fs, e.s AS es,
+         e.user_id IS NOT NULL OR e.event_date IS NOT NULL OR e.c IS NOT NULL AS present,
+         f.s IS NOT DISTINCT FROM e.s AND f.t IS NOT DISTINCT FROM e.t
+           AND f.c IS NOT DISTINCT FROM e.c AND f.a IS NOT DISTINCT FROM e.a AS equal
+  FROM final f LEFT JOIN early e
+    ON f.user_id IS NOT DISTINCT FROM e.user_id AND f.event_date IS NOT DISTINCT FROM e.event_date),
+late AS (
+  SELECT CAST(event_ts AS DATE) AS event_date, count(*) AS n FROM silver_events
+  WHERE event_ts IS NOT NULL AND bronze_ingested_at >= CAST(CAST(event_ts AS DATE) + INTERVAL 2 DAY AS TIMESTAMP)
+  GROUP BY 1),
+per_day AS (
+  SELECT event_date, count(*) AS user_days, count(CASE WHEN NOT (present AND equal) THEN 1 END) AS user_days_changed,
+         CAST(coalesce(sum(fs), 0) - coalesce(sum(es), 0) AS BIGINT) AS late_watch_seconds
+  FROM cmp GROUP BY 1)
+SELECT p.event_date, p.user_days, p.user_days_changed, coalesce(l.n, 0) AS late_rows, p.late_watch_seconds
+FROM per_day p LEFT JOIN late l ON p.event_date IS NOT DISTINCT FROM l.event_date
+"""

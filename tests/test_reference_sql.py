@@ -36,7 +36,7 @@ heavy_viewers title_reach title_daily_engagement title_completion_funnel top_tit
 abandon_time_histogram hourly_viewing_profile genre_daily_share device_daily_usage genre_pivot_per_user engagement_rollup
 genre_transitions watch_seconds_percentiles silver_pending_rows next_silver_mark silver_crash_audit redelivery_corrections
 duplicate_delivery_report late_arrival_report stage_row_counts lineage_by_run ingestion_latency_report partner_row_filter
-feature_drift_report content_catalog_conflicts""".split()
+feature_drift_report content_catalog_conflicts late_event_impact""".split()
 
 for _name in REPORTS:
     CASES[_name] = (getattr(reports, _name), getattr(reports_sql, f"{_name.upper()}_SQL"))
