@@ -23,8 +23,8 @@ from pyspark.sql.types import StructType
 from reelhouse.functions.columns import count_where, event_date, parse_event_time
 from reelhouse.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from reelhouse.session import new_work_dir
-from reelhouse.sources.tables import scan_or_empty, table_path
-from reelhouse.streaming.common import UpdateLog, drain, latest_per_key, stream_table, write_batch
+from reelhouse.sources.tables import table_path
+from reelhouse.streaming.common import UpdateLog, drain, stream_table
 
 
 def publish_updates(
@@ -137,10 +137,33 @@ def churn_alert_events(silver_stream: DataFrame) -> DataFrame:
     )
 
 
+ALERT_KEYS = ["user_id", "event_date"]
+
+
+def publish_alerts(spark: SparkSession, silver_stream: DataFrame, log_path: str, checkpoint: str, compact_every: int | None = 20) -> None:
+    """Append each micro-batch's alert, update and withdrawal events to the alert log.
+
+    The log keeps every event in its batch folder; it is compacted into the
+    latest event per user-day every ``compact_every`` batches for readers.
+    """
+    events = churn_alert_events(silver_stream)
+    log = UpdateLog(spark, log_path, ALERT_KEYS, events.schema)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            log.compact(batch_id)
+
+    drain(events.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
+
+
+def alert_log(spark: SparkSession, log_path: str) -> UpdateLog:
+    return UpdateLog(spark, log_path, ALERT_KEYS, StructType.fromDDL(ALERT_SCHEMA))
+
+
 def current_alerts(spark: SparkSession, log_path: str) -> DataFrame:
     """User-days whose latest alert event is not a withdrawal."""
-    log = scan_or_empty(spark, log_path, StructType.fromDDL(ALERT_SCHEMA + ", batch_id long"))
-    latest = latest_per_key(log, ["user_id", "event_date"])
+    latest = alert_log(spark, log_path).read()
     return latest.where(F.col("action") != "withdraw").select("user_id", "event_date", "abandons")
 
 
@@ -148,9 +171,5 @@ def streaming_churn_alerts(spark: SparkSession, tables_dir: str, max_files_per_t
     """Raise and withdraw churn alerts from the Silver stream; read the alerts standing at the end."""
     work = new_work_dir(spark, "streaming_churn_alerts")
     feed = stream_table(spark, table_path(tables_dir, "silver_events"), SILVER_SCHEMA, max_files_per_trigger)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{work}/alerts", batch_id)
-
-    drain(churn_alert_events(feed).writeStream.outputMode("append").foreachBatch(publish), f"{work}/_checkpoint")
+    publish_alerts(spark, feed, f"{work}/alerts", f"{work}/_checkpoint")
     return current_alerts(spark, f"{work}/alerts")
