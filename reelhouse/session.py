@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Batch jobs need no web page; pass spark.ui.enabled=true to get one.
+    "spark.ui.enabled": "false",
 }
 
 
