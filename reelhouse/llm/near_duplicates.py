@@ -9,9 +9,10 @@ a pair stays unseen with a chance of about 1 in 50,000.
 
 Documents that meet are never paired with each other wholesale.  Each key's
 smallest document is compared with the others on the full shingle sets.  Only
-documents that this leaves apart go through an exact prefix-filtered set join
-with the rest, so that no link is lost in large groups.  Links are always
-confirmed on full sets.
+documents that this leaves apart are compared with further ones: those of other
+groups that share a rare shingle with them and whose 512-bit sketch differs in
+at most ``SKETCH_RADIUS`` bits, five standard deviations above what a similarity
+of 0.8 gives.  Links are always confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from reelhouse.llm.staging import components, stored
 from reelhouse.llm.word_arrays import WordHasher, mix, text_blocks, window_hashes
 
 CHUNKS, CHUNK = 8, 5
+SKETCH_LONGS, SKETCH_RADIUS = 8, 85
 _SETS = "doc_id long, n_shingles long, digest_a long, digest_b long, keys array<long>"
 
 
@@ -60,6 +62,15 @@ def _signature_keys(sets: list[np.ndarray]) -> np.ndarray:
     return np.concatenate(keys, 1).view(np.int64)
 
 
+def _sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """One bit of each of ``64 * SKETCH_LONGS`` minima, for non-empty sets; unlike sets differ in more bits."""
+    every = np.concatenate(sets)
+    starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
+    seeds = np.random.default_rng(6).integers(1, 1 << 63, (64 * SKETCH_LONGS, 2), np.uint64)
+    bits = [mix(np.minimum.reduceat((every ^ a) * (b | np.uint64(1)), starts)) >> np.uint64(63) for a, b in seeds]
+    return np.packbits(np.stack(bits, 1).astype(np.uint8), axis=1).view(np.int64)
+
+
 def _signatures(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=True)
@@ -90,9 +101,11 @@ def _full_sets(size: int):
         for batch in batches:
             ids = batch.column(0)
             for start, sets in shingle_sets(batch.column(1), size, hasher):
-                yield pa.RecordBatch.from_pydict(
-                    {"id": ids.slice(start, len(sets)), "items": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))}
-                )
+                for at in range(0, len(sets), 256):
+                    some = sets[at : at + 256]
+                    columns = {"id": ids.slice(start + at, len(some)), "items": pa.array([s.view(np.int64) for s in some], pa.list_(pa.int64()))}
+                    columns["sketch"] = pa.array(list(_sketches(some)), pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
@@ -105,8 +118,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", (100 * both >= percent * union).alias("linked"))
 
 
-def _apart_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of an ``apart`` document and any other that can be similar enough.
+def _apart_pairs(apart: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of an ``apart`` document and one of another group that can be similar enough.
 
     Shingles are ordered from rare to common.  Similar sets must share one among
     the first few of both; how few follows from the two sizes.
@@ -121,11 +134,16 @@ def _apart_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     reach = F.floor(F.col("n") * (100 - percent) / 100.0) + 1 - own
     heads = shared.where(reach > 0).select("id", "n", own.alias("own"), F.posexplode(F.slice("ordered", F.lit(1), reach.cast("int"))))
     heads = stored(heads.select("id", "n", (F.col("own") + F.col("pos")).alias("place"), F.col("col.item").alias("item")), "heads")
-    x = heads.join(apart, "id", "left_semi").select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("at_a"), "item")
-    y = heads.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("place").alias("at_b"), "item")
+    bits = [F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH_LONGS)]
+    traits = sets.select("id", *bits).join(groups.withColumnRenamed("node", "id"), "id", "left")
+    heads = heads.join(traits.withColumn("group", F.coalesce("component", "id")).drop("component"), "id")
+    side = lambda df, c: df.select("item", *(F.col(k).alias(f"{k}_{c}") for k in df.columns if k != "item"))
+    x, y = side(heads.join(apart, "id", "left_semi"), "a"), side(heads, "b")
     need = F.ceil(F.lit(percent) * (F.col("n_a") + F.col("n_b")) / F.lit(100.0 + percent) - 1e-9)
-    near = (F.col("n_a") - F.col("at_a") >= need) & (F.col("n_b") - F.col("at_b") >= need) & (F.col("a") != F.col("b"))
-    return x.join(y, "item").where(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    near = (F.col("n_a") - F.col("place_a") >= need) & (F.col("n_b") - F.col("place_b") >= need) & (F.col("group_a") != F.col("group_b"))
+    bits = sum(F.bit_count(F.col(f"s{k}_a").bitwiseXOR(F.col(f"s{k}_b"))) for k in range(SKETCH_LONGS))
+    met = x.join(y, "item").where(near & (bits <= SKETCH_RADIUS))
+    return met.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -146,11 +164,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         keys.join(leaders, "key").where("doc_id <> a").groupBy("a", F.col("doc_id").alias("b")).agg(F.max("size").alias("size")), "met"
     )
     ids = met.select(F.col("a").alias("doc_id")).union(met.select("b")).distinct()
-    sets = stored(docs.join(ids, "doc_id", "left_semi").mapInArrow(_full_sets(shingle), "id long, items array<long>"), "sets")
+    sets = stored(docs.join(ids, "doc_id", "left_semi").mapInArrow(_full_sets(shingle), "id long, items array<long>, sketch array<long>"), "sets")
     judged = stored(_confirmed(met.select("a", "b"), sets, percent), "judged")
     links = judged.where("linked").select("a", "b")
     apart = judged.where("not linked").join(met.where("size > 2"), ["a", "b"], "left_semi").select(F.col("b").alias("id")).distinct()
-    rest = _apart_pairs(apart, sets, percent).join(judged, ["a", "b"], "left_anti")
+    rest = _apart_pairs(apart, sets, components(links), percent).join(judged, ["a", "b"], "left_anti")
+    rest = stored(rest, "rest")
     links = links.union(_confirmed(rest, sets, percent).where("linked").select("a", "b"))
     group = components(links).select(F.col("node").alias("rep"), "component")
     members = classes.join(group, "rep", "left").select(*same, F.coalesce("component", "rep").alias("component"))
