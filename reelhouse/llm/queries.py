@@ -2,15 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelhouse.llm.language_id import identify_languages
 from reelhouse.llm.near_duplicates import near_duplicates
+from reelhouse.llm.packing import pack_documents
+from reelhouse.llm.toxicity import score_toxicity, toxicity_model
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A fixed fold of each document, from its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near copies, on pairs of neighbouring words."""
     return near_duplicates(_table(spark, tables_dir, "documents"), shingle=2)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; fold 0 of 5 is held out from learning."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    model = toxicity_model(docs.where(_fold(5) != 0), labels.where(_fold(5) != 0))
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 4096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(_table(spark, tables_dir, "documents"), tokenizer)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; fold 2 of 4 is held out from learning."""
+    docs = _table(spark, tables_dir, "documents")
+    found = identify_languages(docs, docs.where(_fold(4) != 2))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
