@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm.language_id import identify_languages
 from reelhouse.llm.near_duplicates import near_duplicates
 from reelhouse.llm.packing import pack_documents
+from reelhouse.llm.substring_dedup import remove_repeated_passages
 from reelhouse.llm.toxicity import score_toxicity, toxicity_model
 
 
@@ -46,3 +47,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     found = identify_languages(docs, docs.where(_fold(4) != 2))
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of 13 words or more that an earlier document has."""
+    return remove_repeated_passages(_table(spark, tables_dir, "documents")).drop("text")
