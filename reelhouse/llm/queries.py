@@ -9,9 +9,19 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.language_id import identify_languages
 from reelhouse.llm.near_duplicates import near_duplicates
+from reelhouse.llm.nearest import nearest_neighbours
 from reelhouse.llm.packing import pack_documents
 from reelhouse.llm.substring_dedup import remove_repeated_passages
 from reelhouse.llm.toxicity import score_toxicity, toxicity_model
+from reelhouse.llm.url_trust import Rule, judge_urls
+
+URL_RULES = [
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +62,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that lie in passages of 13 words or more that an earlier document has."""
     return remove_repeated_passages(_table(spark, tables_dir, "documents")).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each crawled page may be used, by address rules and host trust."""
+    return judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
