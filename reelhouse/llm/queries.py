@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.decontamination import benchmark_passages
+from reelhouse.llm.html_text import extract_text
 from reelhouse.llm.language_id import identify_languages
 from reelhouse.llm.near_duplicates import near_duplicates
 from reelhouse.llm.nearest import nearest_neighbours
@@ -73,3 +75,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each crawled page may be used, by address rules and host trust."""
     return judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article text of every crawled page."""
+    return extract_text(_table(spark, tables_dir, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the place of the passage."""
+    return benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
