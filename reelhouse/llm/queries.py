@@ -13,6 +13,7 @@ from reelhouse.llm.language_id import identify_languages
 from reelhouse.llm.near_duplicates import near_duplicates
 from reelhouse.llm.nearest import nearest_neighbours
 from reelhouse.llm.packing import pack_documents
+from reelhouse.llm.site_quality import document_quality
 from reelhouse.llm.substring_dedup import remove_repeated_passages
 from reelhouse.llm.toxicity import score_toxicity, toxicity_model
 from reelhouse.llm.url_trust import Rule, judge_urls
@@ -85,3 +86,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the place of the passage."""
     return benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; its source is the site and its language the section."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", F.col("source").alias("site"), F.col("lang").alias("section"))
+    return document_quality(docs, _table(spark, tables_dir, "labels"))
