@@ -12,6 +12,7 @@ they return a slot table that Spark joins with the numbered pieces.
 from __future__ import annotations
 
 import bisect
+import json
 import os
 import re
 import zlib
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,28 +35,38 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit integers.
 
-    The tokenizer never joins characters across white space, so each distinct word is encoded once
-    and looked up afterwards; the memory for known words is bounded.
+    Takes a ``tokenizers`` file that reads text in lower case, splits by a pattern that never spans white space, and then merges bytes.  So each
+    distinct word is split, and each distinct piece merged, only once; the memory for known words is bounded.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        self.merger = Tokenizer.from_file(path)
+        self.merger.encode_special_tokens = True
+        split, _ = json.loads(self.merger.to_str())["pre_tokenizer"]["pretokenizers"]
+        self.pieces = regex.compile(split["pattern"]["Regex"]).findall
+        self.normal = Tokenizer.from_file(path).normalizer.normalize_str
+        self.merger.normalizer = normalizers.Sequence([])
+        self.merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
+        self.merged: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [_BREAK.split(t) for t in texts]
-        fresh = {w for words in split for w in words if w not in self.known}
+        fresh = set().union(*split) - self.known.keys()
         if len(self.known) + len(fresh) > CACHED_WORDS:
-            self.known, fresh = {}, {w for words in split for w in words}
-        fresh = list(fresh)
-        for at in range(0, len(fresh), 20_000):
-            some = fresh[at : at + 20_000]
-            for word, got in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(got.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.known, fresh = {}, set().union(*split)
+        cut = {w: self.pieces(w.lower() if w.isascii() else self.normal(w)) for w in fresh}
+        new = list({p for pieces in cut.values() for p in pieces} - self.merged.keys())
+        for at in range(0, len(new), 20_000):
+            some = new[at : at + 20_000]
+            for piece, got in zip(some, self.merger.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self.merged[piece] = np.array(got.ids, "<u4").tobytes()
+        self.known.update((w, b"".join([self.merged[p] for p in pieces])) for w, pieces in cut.items())
+        if len(self.merged) > CACHED_WORDS:
+            self.merged = {}
+        return [b"".join([self.known[w] for w in words]) for words in split]
 
 
 def _cut(tokenizer_path: str, limit: int, end_id: int):
