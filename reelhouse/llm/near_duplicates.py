@@ -167,8 +167,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     sets = stored(docs.join(ids, "doc_id", "left_semi").mapInArrow(_full_sets(shingle), "id long, items array<long>, sketch array<long>"), "sets")
     judged = stored(_confirmed(met.select("a", "b"), sets, percent), "judged")
     links = judged.where("linked").select("a", "b")
-    apart = judged.where("not linked").join(met.where("size > 2"), ["a", "b"], "left_semi").select(F.col("b").alias("id")).distinct()
-    rest = _apart_pairs(apart, sets, components(links), percent).join(judged, ["a", "b"], "left_anti")
+    parted = judged.where("not linked").join(met.where("size > 2"), ["a", "b"], "left_semi")
+    apart = parted.select(F.col("b").alias("id")).distinct()
+    around = met.join(parted.select("a").distinct(), "a", "left_semi")
+    around = sets.join(around.select(F.col("a").alias("id")).union(around.select("b")).distinct(), "id", "left_semi")
+    rest = _apart_pairs(apart, around, components(links), percent).join(judged, ["a", "b"], "left_anti")
     rest = stored(rest, "rest")
     links = links.union(_confirmed(rest, sets, percent).where("linked").select("a", "b"))
     group = components(links).select(F.col("node").alias("rep"), "component")
