@@ -37,12 +37,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is left go."""
-    cut = remove_repeated_passages(docs, REPEATED_WORDS).where("n_removed > 0").select("doc_id", "n_words", "n_removed", F.col("text").alias("rest"))
-    joined = docs.join(cut, "doc_id", "left").where("n_removed is null or n_removed < n_words")
-    texts = {"text": F.coalesce("rest", "text")}
-    if "n_chars" in docs.columns:
-        texts["n_chars"] = F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest")).cast(docs.schema["n_chars"].dataType)
-    return joined.withColumns(texts).select(docs.columns)
+    cut = remove_repeated_passages(docs, REPEATED_WORDS).where("n_removed > 0").alias("cut")
+    joined = docs.alias("docs").join(cut, F.col("docs.doc_id") == F.col("cut.doc_id"), "left")
+    columns = {name: F.col(f"docs.`{name}`") for name in docs.columns}
+    rest = F.col("cut.text")
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(rest.isNull(), columns["n_chars"]).otherwise(F.length(rest)).cast(docs.schema["n_chars"].dataType)
+    columns["text"] = F.coalesce(rest, columns["text"])
+    left = F.col("cut.n_removed").isNull() | (F.col("cut.n_removed") < F.col("cut.n_words"))
+    return joined.where(left).select(*(column.alias(name) for name, column in columns.items()))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

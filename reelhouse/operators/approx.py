@@ -7,6 +7,8 @@ events it covers, and results do not depend on row order.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ DISTINCT_RSD = 0.01
 SMALL_GROUP_RSD = 0.02
 # Rank accuracy of the quantile summaries: 1/10000 of n, well inside 1%.
 QUANTILE_ACCURACY = 10000
+# Upper limit of the frequent-items sketch.
+MOST_TRACKED_TITLES = 1_000_000
 
 
 def approx_daily_active_users(events: DataFrame) -> DataFrame:
@@ -55,20 +59,21 @@ def approx_watch_quantiles(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_titles(events: DataFrame, share: float = 0.01, max_items_tracked: int = 16384) -> DataFrame:
+def approx_top_titles(events: DataFrame, share: float = 0.01) -> DataFrame:
     """Titles holding at least ``share`` of all events, from a frequent-items sketch.
 
-    The sketch tracks at most ``max_items_tracked`` titles; its count error is
-    below ``3.5 / max_items_tracked`` of all events (about 0.02% at the
-    default), a fifth of the tolerance ``0.1 * share``.  Reporting titles whose
-    estimate reaches ``0.95 * share`` therefore keeps every title at or above
-    the share and none below ``0.9 * share``.
+    A sketch that tracks ``m`` titles miscounts by less than ``3.5 / m`` of all events, so tracking ``70 / share`` titles keeps
+    the error under ``0.05 * share``.  Reporting titles whose estimate reaches ``0.95 * share`` therefore keeps every
+    title at or above the share and none below ``0.9 * share``.  The sketch can't track more than a million titles.
     """
+    tracked = math.ceil(70 / share)
+    if tracked > MOST_TRACKED_TITLES:
+        raise ValueError(f"share must be at least {70 / MOST_TRACKED_TITLES}")
     rows = events.where(F.col("content_id").isNotNull())
     k = int(1 / (0.9 * share)) + 1
     sketch = rows.agg(
         F.count(F.lit(1)).alias("_n"),
-        F.expr(f"approx_top_k(content_id, {k}, {max_items_tracked})").alias("_top"),
+        F.expr(f"approx_top_k(content_id, {k}, {tracked})").alias("_top"),
     )
     items = sketch.select("_n", F.explode("_top").alias("_t"))
     return items.where(F.col("_t.count") >= 0.95 * share * F.col("_n")).select(

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 PSEUDONYMOUS_TAG = "pseudonymous_id"
 
-# Above this many granted titles the filter is a shuffled semi-join.
-MAX_BROADCAST_GRANTS = 1_000_000
 
 
 def column_tags_for(tags: DataFrame, table: str) -> dict[str, list[str]]:
@@ -63,10 +61,6 @@ def granted_titles(grants: DataFrame, principal: str) -> DataFrame:
 def filter_by_entitlement(df: DataFrame, grants: DataFrame, principal: str) -> DataFrame:
     """Rows whose title was granted to ``principal``; each row once however often it was granted.
 
-    The granted list is broadcast after its size is counted, so a very popular
-    title never concentrates the event side in one shuffle partition.
+    Adaptive execution broadcasts the granted titles once their measured size is small.
     """
-    titles = granted_titles(grants, principal)
-    n = titles.count()
-    side = F.broadcast(titles) if n <= MAX_BROADCAST_GRANTS else titles
-    return df.join(side, "content_id", "left_semi").select(*df.columns)
+    return df.join(granted_titles(grants, principal), "content_id", "left_semi").select(*df.columns)

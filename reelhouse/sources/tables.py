@@ -24,45 +24,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files split into fewer tasks than there are cores.
-
-    A table written as one large row group is read by a single task, and all
-    work before the first shuffle would run on one core.  A round-robin
-    repartition fixes that at the price of one exchange, which pays off where
-    the per-row work is heavy (parsing JSON landing lines).  Large inputs
-    already have many splits and are left untouched, so this never adds a
-    shuffle to a big scan.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Current contents of a Parquet table, read with its declared schema."""
     return spark.read.schema(schema).parquet(path)
 
 
-# Tables whose rows are parsed record by record (JSON text) before any shuffle.
-PARSE_HEAVY_TABLES = {"landing_lines"}
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the event-pipeline tables by name, with its declared schema."""
-    df = scan_table(spark, table_path(tables_dir, name), TABLE_SCHEMAS[name])
-    return spread_small_scan(df) if name in PARSE_HEAVY_TABLES else df
+    return scan_table(spark, table_path(tables_dir, name), TABLE_SCHEMAS[name])
 
 
 def scan_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` when it does not exist yet."""
     try:
         return scan_table(spark, path, schema)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
