@@ -6,9 +6,10 @@ targets in a fresh folder under the session's shared scratch area, and return
 the written table read back.
 
 Retries are safe without a transaction log: an increment is written to its
-own folder (named after the mark it started from, or its run) with overwrite,
-and the mark is saved only after that write has committed.  A crash between
-the two leaves the mark behind; the retry rewrites the same folder.
+own ``load=`` folder, named after the mark it started from, with overwrite, and
+the mark is saved only after that write has committed.  A crash between the
+two leaves the mark behind; the retry, by either Silver job, rewrites the
+same folder.
 """
 
 from __future__ import annotations
@@ -39,10 +40,10 @@ from reelhouse.sources.marks import MarkStore
 from reelhouse.sources.tables import (
     SnapshotTable,
     append_partitioned,
-    observed_write,
     read_table,
     scan_or_empty,
     table_path,
+    write_load,
 )
 
 
@@ -50,8 +51,9 @@ class NoInputError(RuntimeError):
     """Raised when an ingestion run finds no landing file or no record."""
 
 
-def _mark_token(mark: _dt.datetime | None) -> str:
-    return "initial" if mark is None else mark.strftime("%Y%m%dT%H%M%S%f")
+def load_after(mark: _dt.datetime | None) -> str:
+    """Name of the load that starts at ``mark``, shared by all jobs that advance the mark."""
+    return "initial" if mark is None else f"after-{mark:%Y%m%dT%H%M%S%f}"
 
 
 def read_layer(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -122,21 +124,15 @@ def silver_build_job(
 ) -> int:
     """Clean and deduplicate Bronze rows after Silver's mark, append them, then advance the mark.
 
-    With no new rows nothing is written and the mark stays.  The increment
-    folder is named after the starting mark and overwritten on retry.
+    With no new rows nothing is written and the mark stays.
     """
-    token = _mark_token(marks.current(SILVER_JOB))
+    load = load_after(marks.current(SILVER_JOB))
 
     def append(increment: DataFrame):
         kept = dedupe_latest(clean_bronze(increment, processed_at))
-        target = f"{silver_path}/increment={token}"
-
-        def write(d: DataFrame) -> None:
-            d.hint("rebalance", "ingestion_batch_ts").write.mode("overwrite").partitionBy("ingestion_batch_ts").parquet(target)
-
         # The newest copy of an event always survives, so the largest ingestion
         # time among kept rows is the increment's largest.
-        got = observed_write(kept, write, new_mark=F.max("bronze_ingested_at"))
+        got = write_load(kept, silver_path, load, new_mark=F.max("bronze_ingested_at"))
         return got["rows"], got["new_mark"]
 
     return incremental_by_mark(bronze_df, marks, SILVER_JOB, append)
@@ -180,30 +176,20 @@ def silver_merge_latest(spark: SparkSession, tables_dir: str, processed_at: _dt.
 
 
 def silver_catch_up_job(bronze_df: DataFrame, silver_path: str, marks: MarkStore) -> int:
-    """Process each pending ingestion run on its own, oldest first, advancing the mark after each.
+    """Process the pending ingestion runs one after another, oldest first, advancing the mark after each.
 
-    Only the list of pending runs (one row per run) reaches the driver.
+    The mark is an ingestion time, so runs that share one form a single step;
+    a stop between steps then never leaves a run behind the mark.  Only the
+    pending ingestion times (one row per step) reach the driver.
     """
     mark = marks.current(SILVER_JOB)
-    runs = (
-        rows_after(bronze_df, mark)
-        .select("ingestion_run_id", "bronze_ingested_at")
-        .distinct()
-        .orderBy("bronze_ingested_at", "ingestion_run_id")
-        .collect()
-    )
+    steps = rows_after(bronze_df, mark).select("bronze_ingested_at").distinct().orderBy("bronze_ingested_at").collect()
     total = 0
-    for run in runs:
-        one = bronze_df.where(
-            (F.col("ingestion_run_id") == run["ingestion_run_id"])
-            & (F.col("bronze_ingested_at") == ntz_literal(run["bronze_ingested_at"]))
-        )
-        kept = dedupe_within_run(clean_bronze(one, utc_now()))
-        target = f"{silver_path}/run={run['ingestion_run_id']}"
-        total += observed_write(
-            kept, lambda d: d.write.mode("overwrite").partitionBy("ingestion_batch_ts").parquet(target)
-        )["rows"]
-        marks.save(SILVER_JOB, run["bronze_ingested_at"])
+    for (ingested_at,) in steps:
+        step = bronze_df.where(F.col("bronze_ingested_at") == ntz_literal(ingested_at))
+        total += write_load(dedupe_within_run(clean_bronze(step, utc_now())), silver_path, load_after(mark))["rows"]
+        marks.save(SILVER_JOB, ingested_at)
+        mark = ingested_at
     return total
 
 

@@ -82,33 +82,16 @@ def append_partitioned(df: DataFrame, path: str, by: str | list[str] | None = "i
     return _observed_write(df, write)
 
 
-def overwrite_partition_table(df: DataFrame, path: str, by: str | list[str] | None = None) -> int:
-    """Replace a Parquet table in place (static overwrite); returns rows written."""
-    cols = [by] if isinstance(by, str) else list(by or [])
-
-    def write(d: DataFrame) -> None:
-        w = d.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if cols:
-            w = w.partitionBy(*cols)
-        w.parquet(path)
-
-    return _observed_write(df, write)
+def write_load(df: DataFrame, path: str, load: str, by: str = "ingestion_batch_ts", **metrics) -> dict:
+    """Store one load's rows as the ``load=`` partition of a table; repeating the load replaces it whole.
 
-
-def write_clustered(df: DataFrame, path: str, by: str, num_files: int | None = None) -> int:
-    """Store rows ordered by ``by`` so that each file covers a narrow value range.
-
-    ``repartitionByRange`` samples the column to cut even ranges (so files are
-    of similar size), then each task sorts its range; Parquet min/max
-    statistics then let scans on ``by`` skip whole files.
+    Every writer of a table with loads uses this layout, so the table reads
+    the same by path and through the catalog.  Returns what ``observed_write`` does.
     """
-    spark = df.sparkSession
-    n = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def write(d: DataFrame) -> None:
-        d.repartitionByRange(n, F.col(by)).sortWithinPartitions(by).write.mode("overwrite").parquet(path)
-
-    return _observed_write(df, write)
+    target = f"{path.rstrip('/')}/load={load}"
+    return observed_write(
+        df, lambda d: d.hint("rebalance", by).write.mode("overwrite").partitionBy(by).parquet(target), **metrics
+    )
 
 
 def insert_with_defaults(df: DataFrame, path: str, schema: StructType, defaults: dict, by: str | None = None) -> int:
@@ -131,23 +114,31 @@ def insert_with_defaults(df: DataFrame, path: str, schema: StructType, defaults:
 def register_layers(spark: SparkSession, root: str) -> list[str]:
     """Declare the bronze, silver and gold schemas and the two event tables in the catalog; idempotent.
 
-    Tables are Parquet at fixed locations under ``root``, partitioned by
-    landing window, so the catalog and path-based jobs see the same files.
+    Tables are Parquet at fixed locations under ``root``, so the catalog and
+    path-based jobs see the same files.  Bronze is partitioned by landing
+    window, Silver by load and landing window.
     """
     root = root.rstrip("/")
     names = []
     for layer in ("bronze", "silver", "gold"):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{root}/{layer}'")
-    for layer, schema in (("bronze", TABLE_SCHEMAS["bronze_events"]), ("silver", TABLE_SCHEMAS["silver_events"])):
-        cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    for layer, loads in (("bronze", []), ("silver", ["load"])):
+        fields = [f"{f.name} {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[f"{layer}_events"].fields]
+        cols = ", ".join(fields + [f"{c} string" for c in loads])
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {layer}.events ({cols}) USING parquet "
-            f"PARTITIONED BY (ingestion_batch_ts) LOCATION '{root}/{layer}/events'"
+            f"PARTITIONED BY ({', '.join([*loads, 'ingestion_batch_ts'])}) LOCATION '{root}/{layer}/events'"
         )
         names.append(f"{layer}.events")
     return names
 
 
+def publish_partitions(spark: SparkSession, table: str) -> None:
+    """Make partitions written by path visible in the catalog table, and forget those that are gone."""
+    spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+    spark.catalog.refreshTable(table)
+
+
 COMMIT_SCHEMA = "snapshot_path string, rows bigint, committed_at timestamp_ntz, watermark bigint"
 
 
