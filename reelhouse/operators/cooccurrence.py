@@ -1,116 +1,40 @@
-"""Titles watched by the same users, as a distributed matrix product.
-
-With ``A`` the 0/1 user-by-title matrix, the shared-viewer count of two titles
-is a cell of ``AᵀA``.  Listing every pair of titles per user would make a
-heavy account (thousands of titles) emit millions of rows from one group.
-Instead, each task multiplies dense blocks of its own users' rows with BLAS
-and emits only the summed cells of its partition; Spark then adds the
-partial cells per title pair.  A task's memory is bounded by the block sizes,
-whatever the data volume; titles are tiled so the accumulator stays small
-for a large catalogue as well.
-"""
+"""Titles watched by the same users."""
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.ids import dense_ids
-
-# Functions of this module run inside Python tasks; pickle them by value so
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PARTIAL_SCHEMA = "title_a_idx int, title_b_idx int, shared long"
 
-
-def _partial_products(users_per_block: int, title_tile: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        user_pos, _ = pd.factorize(part["user_id"], sort=False)
-        title_pos = part["title_idx"].to_numpy(dtype=np.int64)
-        n_users = int(user_pos.max()) + 1
-        n_titles = int(title_pos.max()) + 1
-        order = np.argsort(user_pos, kind="stable")
-        user_pos, title_pos = user_pos[order], title_pos[order]
-        # Boundaries of each block of users within the sorted incidence list.
-        starts = np.searchsorted(user_pos, np.arange(0, n_users, users_per_block))
-        ends = np.append(starts[1:], len(user_pos))
-        tiles = range(0, n_titles, title_tile)
-        for ta in tiles:
-            for tb in tiles:
-                if tb < ta:
-                    continue
-                acc = np.zeros((min(title_tile, n_titles - ta), min(title_tile, n_titles - tb)))
-                for s, e in zip(starts, ends):
-                    u = user_pos[s:e] - user_pos[s]
-                    t = title_pos[s:e]
-                    rows = int(u.max()) + 1 if len(u) else 0
-                    if rows == 0:
-                        continue
-                    xa = np.zeros((rows, acc.shape[0]))
-                    xb = np.zeros((rows, acc.shape[1]))
-                    in_a = (t >= ta) & (t < ta + acc.shape[0])
-                    in_b = (t >= tb) & (t < tb + acc.shape[1])
-                    if not in_a.any() or not in_b.any():
-                        continue
-                    xa[u[in_a], t[in_a] - ta] = 1.0
-                    xb[u[in_b], t[in_b] - tb] = 1.0
-                    acc += xa.T @ xb
-                a_idx, b_idx = np.nonzero(acc)
-                a_glob, b_glob = a_idx + ta, b_idx + tb
-                keep = a_glob < b_glob
-                if keep.any():
-                    yield pd.DataFrame(
-                        {
-                            "title_a_idx": a_glob[keep].astype(np.int32),
-                            "title_b_idx": b_glob[keep].astype(np.int32),
-                            "shared": np.rint(acc[a_idx[keep], b_idx[keep]]).astype(np.int64),
-                        }
-                    )
-
-    return run
-
-
-def co_watched_title_pairs(
-    events: DataFrame,
-    min_users: int = 5,
-    users_per_block: int = 1024,
-    title_tile: int = 2048,
-) -> DataFrame:
+def co_watched_title_pairs(events: DataFrame, min_users: int = 5, blocks: int = 64) -> DataFrame:
     """Pairs of different titles (``title_a < title_b``) with at least ``min_users`` shared viewers.
 
     A user watched a title when some event has both ids and positive seconds.
-    Every user counts, however active.
+    Every user counts, however active.  Titles with fewer viewers than
+    ``min_users`` cannot be in a pair and are left out first.  The rest are
+    dealt into ``blocks`` by hash, and a user's titles meet block by block:
+    each pair of blocks is spread to a task of its own, so a user who saw
+    everything keeps many tasks busy instead of one, and a task adds up its
+    pairs before they are shuffled.
     """
     watched = (
         events.where(F.col("user_id").isNotNull() & F.col("content_id").isNotNull() & (F.col("watch_seconds") > 0))
         .select("user_id", "content_id")
         .distinct()
     )
-    # Dense title numbers 0..T-1, one row per title of the catalogue.
-    titles = dense_ids(watched, "content_id", "title_idx")
-    # Adaptive execution broadcasts the title numbers once their measured size is small.
-    incidence = watched.join(titles, "content_id").select("user_id", "title_idx")
-    # All of a user's titles must meet in one task; a user has at most one row per title.
-    partial = incidence.repartition("user_id").mapInPandas(
-        _partial_products(users_per_block, title_tile), PARTIAL_SCHEMA
-    )
-    pairs = partial.groupBy("title_a_idx", "title_b_idx").agg(F.sum("shared").alias("shared_users"))
-    pairs = pairs.where(F.col("shared_users") >= min_users)
-    a = titles.select(F.col("title_idx").alias("title_a_idx"), F.col("content_id").alias("_a"))
-    b = titles.select(F.col("title_idx").alias("title_b_idx"), F.col("content_id").alias("_b"))
-    # Each unordered pair appears once; name it with the smaller title first.
-    return pairs.join(a, "title_a_idx").join(b, "title_b_idx").select(
-        F.least("_a", "_b").alias("title_a"), F.greatest("_a", "_b").alias("title_b"), "shared_users"
+    seen_enough = watched.groupBy("content_id").agg(F.count("*").alias("viewers")).where(F.col("viewers") >= min_users)
+    block = F.pmod(F.xxhash64("content_id"), F.lit(blocks)).alias("block")
+    lists = watched.join(seen_enough, "content_id").groupBy("user_id", block).agg(F.collect_list("content_id").alias("titles"))
+    left = lists.select("user_id", F.col("block").alias("block_a"), F.col("titles").alias("titles_a"))
+    right = lists.select("user_id", F.col("block").alias("block_b"), F.col("titles").alias("titles_b"))
+    # A fixed number of partitions: the rows are few but each stands for many pairs.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = left.join(right, "user_id").where("block_a <= block_b").repartition(tasks, "block_a", "block_b")
+    pairs = met.withColumn("a", F.explode("titles_a")).withColumn("b", F.explode("titles_b"))
+    # Inside one block every pair comes up in both orders, and each title with itself.
+    pairs = pairs.where("block_a < block_b OR a < b")
+    return (
+        pairs.groupBy(F.least("a", "b").alias("title_a"), F.greatest("a", "b").alias("title_b"))
+        .agg(F.count("*").alias("shared_users"))
+        .where(F.col("shared_users") >= min_users)
     )

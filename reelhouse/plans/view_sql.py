@@ -1,9 +1,8 @@
 """The always-current feature view, as Spark SQL over the Silver table.
 
-This is the warehouse form of the Gold layer: three steps (daily metrics,
-genre ranks by seconds, and the rank-1 genre attached with the rank test in
-the join condition so days of users without a genre survive) over Silver
-deduplicated across runs.  It has no affinity score.
+Each user-day of Silver, with every event counted once, together with the
+user's favourite genre: the one with the most watch seconds of all time.  The
+view has no affinity score.
 """
 
 from __future__ import annotations
@@ -19,28 +18,20 @@ WITH ranked AS (
   FROM parquet.`{silver}`
 ),
 events AS (SELECT * FROM ranked WHERE copy_rank = 1),
-daily AS (
-  SELECT user_id, to_date(event_ts) AS event_date,
-         sum(watch_seconds) AS total_watch_seconds,
+favourites AS (
+  SELECT user_id, min(struct(seconds IS NULL, -seconds, genre IS NULL, genre)).genre AS top_genre
+  FROM (SELECT user_id, genre, sum(watch_seconds) AS seconds FROM events GROUP BY ALL)
+  GROUP BY user_id
+)
+SELECT user_id, event_date, total_watch_seconds, distinct_titles_watched, completions, abandons, top_genre,
+       abandons > 0 AND completions = 0 AS churn_risk_flag
+FROM favourites RIGHT JOIN (
+  SELECT user_id, to_date(event_ts) AS event_date, sum(watch_seconds) AS total_watch_seconds,
          count(DISTINCT content_id) AS distinct_titles_watched,
-         count(CASE WHEN event_type = 'play_complete' THEN 1 END) AS completions,
-         count(CASE WHEN event_type = 'abandon' THEN 1 END) AS abandons
-  FROM events
-  GROUP BY user_id, to_date(event_ts)
-),
-genre_ranks AS (
-  SELECT user_id, genre,
-         row_number() OVER (PARTITION BY user_id
-                            ORDER BY sum(watch_seconds) DESC NULLS LAST, genre ASC NULLS LAST) AS genre_rank
+         count_if(event_type = 'play_complete') AS completions, count_if(event_type = 'abandon') AS abandons
   FROM events
-  WHERE user_id IS NOT NULL
-  GROUP BY user_id, genre
-)
-SELECT d.user_id, d.event_date, d.total_watch_seconds, d.distinct_titles_watched,
-       d.completions, d.abandons, r.genre AS top_genre,
-       (d.completions = 0 AND d.abandons >= 1) AS churn_risk_flag
-FROM daily d
-LEFT JOIN genre_ranks r ON d.user_id = r.user_id AND r.genre_rank = 1
+  GROUP BY ALL
+) USING (user_id)
 """
 
 
