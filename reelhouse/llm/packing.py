@@ -14,12 +14,12 @@ from __future__ import annotations
 import bisect
 import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,15 +28,15 @@ from reelhouse.llm.staging import stored
 
 SALTS = 64
 CACHED_WORDS = 1 << 19
-_BREAK = re.compile(r"[ \t\n\r]+")
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit integers.
 
-    Takes a ``tokenizers`` file that reads text in lower case, splits by a pattern that never spans white space, and then merges bytes.  So each
-    distinct word is split, and each distinct piece merged, only once; the memory for known words is bounded.
+    Takes a ``tokenizers`` file that reads text in lower case, splits by a pattern that never spans white space and keeps
+    letters together, and then merges bytes.  So each distinct word is split, and each distinct piece merged, only once;
+    the memory for known words is bounded.
     """
 
     def __init__(self, path: str):
@@ -52,12 +52,12 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
         self.merged: dict[str, bytes] = {}
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [_BREAK.split(t) for t in texts]
-        fresh = set().union(*split) - self.known.keys()
-        if len(self.known) + len(fresh) > CACHED_WORDS:
-            self.known, fresh = {}, set().union(*split)
-        cut = {w: self.pieces(w.lower() if w.isascii() else self.normal(w)) for w in fresh}
+    def _learn(self, words: list[str]) -> None:
+        """Find the tokens of new words."""
+        cut = {}
+        for word in words:
+            low = word.lower() if word.isascii() else self.normal(word)
+            cut[word] = (low,) if low.isascii() and low.isalpha() else self.pieces(low)
         new = list({p for pieces in cut.values() for p in pieces} - self.merged.keys())
         for at in range(0, len(new), 20_000):
             some = new[at : at + 20_000]
@@ -66,7 +66,25 @@ class WordTokenizer:
         self.known.update((w, b"".join([self.merged[p] for p in pieces])) for w, pieces in cut.items())
         if len(self.merged) > CACHED_WORDS:
             self.merged = {}
-        return [b"".join([self.known[w] for w in words]) for words in split]
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """The tokens of each text; a null text has none."""
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = split.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        fresh = [w for w in distinct if w not in self.known]
+        if len(self.known) + len(fresh) > CACHED_WORDS:
+            self.known, fresh = {}, distinct
+        self._learn(fresh)
+        found = [self.known[w] for w in distinct]
+        # Tokens of the distinct words lie in one array; every word of the texts takes its run from there.
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        word = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[word])])
+        runs = np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], sizes[word])
+        tokens = np.frombuffer(b"".join(found), "<u4")[runs + np.arange(ends[-1])]
+        bounds = ends[split.offsets.to_numpy()]
+        return [tokens[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 def _cut(tokenizer_path: str, limit: int, end_id: int):
@@ -77,8 +95,7 @@ def _cut(tokenizer_path: str, limit: int, end_id: int):
             ids = batch.column(0).to_pylist()
             for at in range(0, len(ids), 500):
                 rows = []
-                texts = [t or "" for t in batch.column(1).slice(at, 500).to_pylist()]
-                for doc, data in zip(ids[at : at + 500], tokens(texts), strict=True):
+                for doc, data in zip(ids[at : at + 500], tokens(batch.column(1).slice(at, 500)), strict=True):
                     data += end
                     for piece, start in enumerate(range(0, len(data), 4 * limit)):
                         part = data[start : start + 4 * limit]
