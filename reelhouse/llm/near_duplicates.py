@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.staging import components, stored
+from reelhouse.llm.staging import chosen, components, stored
 from reelhouse.llm.word_arrays import WordHasher, mix, text_blocks, window_hashes
 
 CHUNKS, CHUNK = 8, 5
@@ -110,6 +110,11 @@ def _full_sets(size: int):
     return run
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    """Every document that occurs in ``pairs``, once."""
+    return pairs.select("a").union(pairs.select("b")).distinct()
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``pairs`` with ``linked``: whether the full sets of ``a`` and ``b`` are as similar as asked."""
     side = lambda c: sets.select(F.col("id").alias(c), F.col("items").alias(f"{c}_items"))
@@ -163,17 +168,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     met = stored(
         keys.join(leaders, "key").where("doc_id <> a").groupBy("a", F.col("doc_id").alias("b")).agg(F.max("size").alias("size")), "met"
     )
-    ids = met.select(F.col("a").alias("doc_id")).union(met.select("b")).distinct()
-    sets = stored(docs.join(ids, "doc_id", "left_semi").mapInArrow(_full_sets(shingle), "id long, items array<long>, sketch array<long>"), "sets")
+    sets = stored(chosen(docs, "doc_id", _ends(met)).mapInArrow(_full_sets(shingle), "id long, items array<long>, sketch array<long>"), "sets")
     judged = stored(_confirmed(met.select("a", "b"), sets, percent), "judged")
     links = judged.where("linked").select("a", "b")
     parted = judged.where("not linked").join(met.where("size > 2"), ["a", "b"], "left_semi")
     apart = parted.select(F.col("b").alias("id")).distinct()
     around = met.join(parted.select("a").distinct(), "a", "left_semi")
-    around = sets.join(around.select(F.col("a").alias("id")).union(around.select("b")).distinct(), "id", "left_semi")
+    around = chosen(sets, "id", _ends(around))
     rest = _apart_pairs(apart, around, components(links), percent).join(judged, ["a", "b"], "left_anti")
     rest = stored(rest, "rest")
-    links = links.union(_confirmed(rest, sets, percent).where("linked").select("a", "b"))
+    links = links.union(_confirmed(rest, chosen(sets, "id", _ends(rest)), percent).where("linked").select("a", "b"))
     group = components(links).select(F.col("node").alias("rep"), "component")
     members = classes.join(group, "rep", "left").select(*same, F.coalesce("component", "rep").alias("component"))
     own = F.coalesce("component", "doc_id")

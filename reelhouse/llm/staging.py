@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.session import new_work_dir
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FILTER_WORDS = 1 << 18
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -27,6 +28,22 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def chosen(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is among ``ids`` (one column of whole numbers).
+
+    Wide rows that are not chosen should not be shuffled just to find that out.  So a
+    bitmap of hashed ids, of at most ``_FILTER_WORDS`` rows of 64 bits whatever the
+    number of ids, first turns most of them away in place; the join then decides.
+    """
+    ids = ids.toDF(column)
+    bit = F.xxhash64(column)
+    word, place = F.pmod(bit, F.lit(_FILTER_WORDS)), F.pmod(F.shiftright(bit, 32), F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    likely = df.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", place) == 1), "left_semi")
+    return likely.join(ids, column, "left_semi")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node``, ``component``: the smallest node reachable over ``edges`` (``a``, ``b``).
 
