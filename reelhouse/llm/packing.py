@@ -16,6 +16,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,26 +53,40 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
         self.merged: dict[str, bytes] = {}
 
+    def _lowered(self, words: list[str]) -> list[str]:
+        """The words as the tokenizer reads them."""
+        odd = [w for w in words if not w.isascii()]
+        # One call for all words, unless one of them holds the character that parts them here.
+        read = self.normal("\0".join(odd)).split("\0")
+        if len(read) != len(odd):
+            read = map(self.normal, odd)
+        read = iter(read)
+        return [w.lower() if w.isascii() else next(read) for w in words]
+
     def _learn(self, words: list[str]) -> None:
         """Find the tokens of new words."""
-        cut = {}
-        for word in words:
-            low = word.lower() if word.isascii() else self.normal(word)
-            cut[word] = (low,) if low.isascii() and low.isalpha() else self.pieces(low)
-        new = list({p for pieces in cut.values() for p in pieces} - self.merged.keys())
+        lowered, merged = self._lowered(words), self.merged
+        several = {low: self.pieces(low) for low in lowered if not (low.isascii() and low.isalpha())}
+        new = {low for low in lowered if low not in several}
+        new.update(p for pieces in several.values() for p in pieces)
+        new = list(new - merged.keys())
         for at in range(0, len(new), 20_000):
             some = new[at : at + 20_000]
-            for piece, got in zip(some, self.merger.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.merged[piece] = np.array(got.ids, "<u4").tobytes()
-        self.known.update((w, b"".join([self.merged[p] for p in pieces])) for w, pieces in cut.items())
-        if len(self.merged) > CACHED_WORDS:
+            found = [got.ids for got in self.merger.encode_batch_fast(some, add_special_tokens=False)]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            tokens = np.fromiter(chain.from_iterable(found), "<u4", sizes.sum()).tobytes()
+            ends = (4 * np.cumsum(sizes)).tolist()
+            merged.update((piece, tokens[a:b]) for piece, a, b in zip(some, [0, *ends], ends, strict=False))
+        for word, low in zip(words, lowered, strict=True):
+            self.known[word] = b"".join([merged[p] for p in several[low]]) if low in several else merged[low]
+        if len(merged) > CACHED_WORDS:
             self.merged = {}
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         """The tokens of each text; a null text has none."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         fresh = [w for w in distinct if w not in self.known]
         if len(self.known) + len(fresh) > CACHED_WORDS:
             self.known, fresh = {}, distinct

@@ -5,11 +5,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelhouse.llm.language_id import identify_languages
 from reelhouse.llm.nearest import nearest_neighbours
-from reelhouse.llm.packing import pack_documents, plan_slots
+from reelhouse.llm.packing import WordTokenizer, pack_documents, plan_slots
 from reelhouse.llm.site_quality import document_quality
 from reelhouse.llm.toxicity import score_toxicity, toxicity_model
 from reelhouse.llm.url_trust import Rule, judge_urls
@@ -79,6 +80,18 @@ def test_packed_tokens_are_the_tokenizers_own(spark, letters_of):
         assert all(r.ids_crc32 == zlib.crc32(np.array(ids[r.start : r.start + r.length], "<u4").tobytes()) for r in own)
 
 
+def test_tokens_of_odd_words():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    odd = ["ΟΔΟΣ Σ İI", "a\u00a0B\u2003c", "e\u0301 \u0301x E\u0301", "Don't STOP'LL 12,5", "ﬁ ß ẞ 日本 \x1f \x85", None, ""]
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    for texts in (odd, [*odd, "É\0È \0 é"]):  # a zero byte takes another way through the normaliser
+        want = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert [np.frombuffer(got, "<u4").tolist() for got in WordTokenizer(path)(pa.array(texts))] == want
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(1500, 16)) + 3 * rng.normal(size=(5, 16))[rng.integers(0, 5, 1500)]

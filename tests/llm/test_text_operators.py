@@ -9,7 +9,7 @@ import pytest
 from reelhouse.llm.decontamination import benchmark_passages
 from reelhouse.llm.html_text import extract_text
 from reelhouse.llm.near_duplicates import near_duplicates
-from reelhouse.llm.staging import components
+from reelhouse.llm.staging import chosen, components
 from reelhouse.llm.substring_dedup import SuffixAutomaton, remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, component string, windows int"
@@ -90,6 +90,13 @@ def test_automaton_finds_longest_matches():
         assert SuffixAutomaton(a).matches(b) == expected
 
 
+def test_rows_are_chosen_by_id(spark):
+    rows = spark.range(-500, 5000).selectExpr("if(id = 7, null, id) as doc_id", "id as other")
+    ids = spark.range(0, 9000, 3).selectExpr("id as a")
+    assert sorted(r.doc_id for r in chosen(rows, "doc_id", ids).collect()) == list(range(0, 5000, 3))
+    assert chosen(rows, "doc_id", ids.limit(0)).isEmpty()
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, k) for k in range(8, 40)] + [(5, 5)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
