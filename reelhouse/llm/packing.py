@@ -37,17 +37,19 @@ class WordTokenizer:
 
     Takes a ``tokenizers`` file that reads text in lower case, splits by a pattern that never spans white space and keeps
     letters together, and then merges bytes.  So each distinct word is split, and each distinct piece merged, only once;
-    the memory for known words is bounded.
+    the memory for known words is bounded.  Texts that hold an added token, such as an end mark, go through the whole tokenizer.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+        self.whole = Tokenizer.from_file(path)
+        self.added = [(t.content, t.normalized) for t in self.whole.get_added_tokens_decoder().values()]
         self.merger = Tokenizer.from_file(path)
         self.merger.encode_special_tokens = True
         split, _ = json.loads(self.merger.to_str())["pre_tokenizer"]["pretokenizers"]
         self.pieces = regex.compile(split["pattern"]["Regex"]).findall
-        self.normal = Tokenizer.from_file(path).normalizer.normalize_str
+        self.normal = self.whole.normalizer.normalize_str
         self.merger.normalizer = normalizers.Sequence([])
         self.merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
@@ -84,7 +86,11 @@ class WordTokenizer:
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         """The tokens of each text; a null text has none."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        marked = np.zeros(len(texts), bool)
+        for token, any_case in self.added:
+            marked |= pc.match_substring(texts, token, ignore_case=any_case).to_numpy(zero_copy_only=False)
+        split = pc.ascii_split_whitespace(pc.if_else(pa.array(marked), "", texts))
         coded = split.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         fresh = [w for w in distinct if w not in self.known]
@@ -99,7 +105,10 @@ class WordTokenizer:
         runs = np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], sizes[word])
         tokens = np.frombuffer(b"".join(found), "<u4")[runs + np.arange(ends[-1])]
         bounds = ends[split.offsets.to_numpy()]
-        return [tokens[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        out = [tokens[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        for at in np.flatnonzero(marked).tolist():
+            out[at] = np.array(self.whole.encode(texts[at].as_py(), add_special_tokens=False).ids, "<u4").tobytes()
+        return out
 
 
 def _cut(tokenizer_path: str, limit: int, end_id: int):

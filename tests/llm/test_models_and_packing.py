@@ -71,7 +71,6 @@ def test_packed_tokens_are_the_tokenizers_own(spark, letters_of):
     texts = [None, "", "Don't  stop,\n<|endoftext|> ΟΔΟΣ İx 12½", letters_of("aeiourst", 4000), *(letters_of("aeiourst", n) for n in range(1, 40))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = pack_documents(docs, path, limit=512).collect()
     for i, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
@@ -86,12 +85,23 @@ def test_tokens_of_odd_words():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     odd = ["ΟΔΟΣ Σ İI", "a\u00a0B\u2003c", "e\u0301 \u0301x E\u0301", "Don't STOP'LL 12,5", "ﬁ ß ẞ 日本 \x1f \x85", None, ""]
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     for texts in (odd, [*odd, "É\0È \0 é"]):  # a zero byte takes another way through the normaliser
         want = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
         assert [np.frombuffer(got, "<u4").tolist() for got in WordTokenizer(path)(pa.array(texts))] == want
 
 
+def test_added_tokens_in_a_text_are_one_token_each():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Texts made up for this test.
+    texts = ["a <|endoftext|> b", "plain words", "x<|startoftext|>y<|endoftext|>", "<|EndOfText|> <|endoftext |>", None]
+    plain = Tokenizer.from_file(path)
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in WordTokenizer(path)(pa.array(texts))]
+    assert got[0] == [320, 49407, 321]
+    assert got == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(1500, 16)) + 3 * rng.normal(size=(5, 16))[rng.integers(0, 5, 1500)]
