@@ -5,9 +5,10 @@ elements.  Streams of one host are aligned one after another into a wrapper, a
 regular expression without unions: where texts differ a block becomes a slot,
 where blocks are missing they become optional, and where they recur they become
 a repeated group.  Slots hold what the pages are about, fixed text is template.
-Pages that mark their article are read by those marks; for the others the wrapper
-tells which container holds most of the varying text.  Each task aligns its own
-pages first, so a host with very many pages adds one small wrapper per task.
+On every page the wrapper tells which container holds most of the varying text.
+Article marks only correct its bounds, where they enclose most of that text.  Each
+task aligns its own pages first, so a host with very many pages adds one small
+wrapper per task.
 """
 
 from __future__ import annotations
@@ -195,28 +196,38 @@ def _merged(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": rows["host"].iloc[:1], "part": 0, "wrapper": [json.dumps(wrapper)]})
 
 
-def main_text(html: str, wrapper: list[Node]) -> str:
-    """The article's blocks joined by one space."""
-    found = blocks(html)
-    mark = max((m for _, m, _ in found), default=0)
-    if mark:
-        return " ".join(text for _, m, text in found if m == mark)
-    fixed = {(n[0], n[1]) for n in wrapper if n[1] is not None and n[3] >= TEMPLATE_PAGES}
-    inside = content_path(wrapper)
-    kept = [text for path, _, text in found if f"{path}/".startswith(f"{inside}/") and (path, zlib.crc32(text.encode())) not in fixed]
-    return " ".join(kept or [text for _, _, text in found])
+class Reader:
+    """Reads the articles of one host's pages by its wrapper."""
+
+    def __init__(self, wrapper: list[Node]):
+        self.wrapper = wrapper
+        self.fixed = {(n[0], n[1]) for n in wrapper if n[1] is not None and n[3] >= TEMPLATE_PAGES}
+
+    def main_text(self, html: str) -> str:
+        """The article's blocks joined by one space."""
+        found = blocks(html)
+        varying = [b for b in found if (b[0], zlib.crc32(b[2].encode())) not in self.fixed] or found
+        # Only the parts of the wrapper that this page has: a host can have several layouts.
+        paths = {path for path, _, _ in varying}
+        inside = content_path([n for n in self.wrapper if n[0] in paths])
+        kept = [b for b in varying if f"{b[0]}/".startswith(f"{inside}/")] or varying
+        for mark in (2, 1):
+            if 2 * sum(len(text) for _, m, text in kept if m == mark) > sum(len(text) for _, _, text in kept):
+                kept = [b for b in varying if b[1] == mark]
+                break
+        return " ".join(text for _, _, text in kept)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        known: dict[str, list[Node]] = {}
+        known: dict[str, Reader] = {}
         ids, urls, htmls, wrappers = (batch.column(k) for k in range(4))
         for at in range(0, len(ids), 500):
             texts = []
             for html, wrapper in zip(htmls.slice(at, 500).to_pylist(), wrappers.slice(at, 500).to_pylist(), strict=True):
                 if wrapper not in known:
-                    known[wrapper] = json.loads(wrapper or "[]")
-                texts.append(main_text(html or "", known[wrapper]))
+                    known[wrapper] = Reader(json.loads(wrapper or "[]"))
+                texts.append(known[wrapper].main_text(html or ""))
             columns = {"page_id": ids.slice(at, 500), "url": urls.slice(at, 500), "text": texts, "n_chars": pa.array(map(len, texts), pa.int64())}
             yield pa.RecordBatch.from_pydict(columns)
 

@@ -127,3 +127,22 @@ def test_text_of_marked_and_unmarked_pages(spark):
     assert got[0].text == "On & on First bolder part here. a b"
     assert got[1].text == got[2].text == "" and got[3].text == "5 < 6 < 7"
     assert got[12].text == f"Story 2 {'word ' * 50}2" and got[12].n_chars == len(got[12].text)
+
+
+def test_the_wrapper_finds_the_body_beside_marked_cards(spark):
+    # Pages made up for this test.
+    body = lambda k: f"<h1>Story {k}</h1><p>{'word ' * 60}{k}</p><p>{'more ' * 40}{k}</p>"
+    card = lambda k: f"<article><h3>Next {k}</h3><p>Read on {k}</p></article>"
+    layouts = {
+        "main": lambda k: f"<body><main>{body(k)}</main><div class=more>{card(k)}</div></body>",
+        "inner": lambda k: f"<body><main>{body(k)}{card(k)}</main></body>",
+        "plain": lambda k: f"<body><div class=text>{body(k)}</div><div class=more>{card(k)}</div></body>",
+        "headed": lambda k: f"<body><article>{body(k).replace('</h1>', '</h1><div class=text>')}</div></article><p>Imprint</p></body>",
+    }
+    rows = [(100 * n + k, f"http://{name}.example/{k}", page(k)) for n, (name, page) in enumerate(layouts.items()) for k in range(7)]
+    rows += [(1000 + 100 * n, f"http://once-{name}.example/", page(0)) for n, (name, page) in enumerate(layouts.items())]
+    rows += [(2000 + 100 * n + k, f"http://mixed.example/{name}/{k}", page(k)) for n, (name, page) in enumerate(layouts.items()) for k in range(7)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i, text in got.items():
+        k = i % 100
+        assert text == f"Story {k} {'word ' * 60}{k} {'more ' * 40}{k}", i
