@@ -5,8 +5,10 @@ such shared runs tell where in a document to look.  There a window as long as
 the item is cut out and given a 64-bit SimHash.  Items are indexed by the four
 16-bit blocks of their own SimHash, each with every pattern of up to three wrong
 bits: two fingerprints that differ in at most 15 bits always agree with some
-entry.  Windows and items that meet are compared exactly, by the weighted
-Jaccard similarity of their five-word runs.
+entry.  Altered passages can lie beyond that, so a window also meets each item of
+which it has one of the rarest runs, of which so many are taken that no similar
+passage lacks them all.  Windows and items that meet are compared exactly, by the
+weighted Jaccard similarity of their five-word runs.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.staging import stored
@@ -64,12 +66,21 @@ def _similarity(a: str, b: str) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def _telling_runs(items: DataFrame, seen: DataFrame, threshold: float) -> DataFrame:
+    """``run``, ``n_words``, ``item_id``: of each item the runs rarest in ``seen``, one more than a similar passage can lack."""
+    spare = F.size("runs") - F.ceil(F.size("runs") * F.lit(threshold) - 1e-9) + 1
+    runs = items.select("item_id", "n_words", F.xxhash64("runs").alias("version"), spare.alias("spare"), F.explode("runs").alias("run"))
+    often = seen.groupBy("run").agg(F.count("*").alias("often"))
+    rarest = Window.partitionBy("item_id", "version").orderBy(F.coalesce("often", F.lit(0)), "run")
+    ranked = runs.join(often, "run", "left").withColumn("rank", F.row_number().over(rarest))
+    return ranked.where("rank <= spare").select("run", "n_words", "item_id").distinct()
+
+
 def benchmark_passages(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that repeat an item of ``items`` (``item_id``, ``text``).
 
     Returns ``doc_id``, ``item_id``, ``first_word``, ``n_words`` and ``similarity`` (``threshold`` or more), for each document and item the
-    most similar passage, the first of equals.  Null texts and items under five words match nothing.  At a similarity of exactly 0.8
-    about 3 in 100 altered passages lie beyond the fingerprint radius; verbatim copies never do.
+    most similar passage, the first of equals.  Null texts and items under five words match nothing.
     """
     docs = docs.select("doc_id", "text")
     items = items.select("item_id", _words("text").alias("words")).select("item_id", F.size("words").alias("n_words"), _runs("words").alias("runs"))
@@ -93,8 +104,12 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, threshold: float = 0.8
     index = _simhash(items, "item_id", "n_words").select("item_id", "n_words", F.col("fingerprint").alias("theirs"), F.explode(_blocks("fingerprint")).alias("block"))
     index = index.withColumn("error", F.explode(F.lit(errors))).withColumn("block", F.col("block").bitwiseXOR(F.col("error"))).drop("error")
     near = _simhash(cut, *key).withColumn("block", F.explode(_blocks("fingerprint"))).join(index, ["block", "n_words"])
-    near = near.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("theirs"))) <= RADIUS).select(*key, "item_id").distinct()
-    both = near.join(cut, key).join(items.select("item_id", F.col("runs").alias("item_runs")), "item_id")
+    near = near.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("theirs"))) <= RADIUS).select(*key, "item_id")
+    telling = stored(_telling_runs(items, seen, threshold), "telling-runs")
+    if telling.count() <= BROADCAST_RUNS:
+        telling = F.broadcast(telling)
+    sharing = cut.select(*key, F.explode("runs").alias("run")).join(telling, ["run", "n_words"]).select(*key, "item_id")
+    both = near.union(sharing).distinct().join(cut, key).join(items.select("item_id", F.col("runs").alias("item_runs")), "item_id")
     alike = both.withColumn("similarity", _similarity("runs", "item_runs")).where(F.col("similarity") >= threshold)
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("back"), "n_words")).alias("best")
     found = alike.groupBy("doc_id", "item_id").agg(best)

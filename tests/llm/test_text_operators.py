@@ -117,6 +117,17 @@ def test_benchmark_passages_are_found_and_clean_texts_are_not(spark):
     assert next(r for r in found if r.doc_id == 0).first_word == 50
 
 
+def test_every_altered_passage_at_the_threshold_is_found(spark):
+    rng = random.Random(9)
+    write = lambda n: ["".join(rng.choices("klmnopqrst", k=6)) for _ in range(n)]
+    items = [write(40) for _ in range(400)]
+    docs = [" ".join(t[:36] + write(4)) for t in items]  # 32 of 40 different runs are shared
+    docs += [" ".join(t[:35] + write(5)) for t in items]  # 31 of 41
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_passages(table(spark, docs), bench).collect()}
+    assert found == {(i, i) for i in range(400)}
+
+
 def test_text_of_marked_and_unmarked_pages(spark):
     article = "<h1>On &amp; on</h1><p>First  <b>bold</b>er\n part<br>here.</p><ul><li>a<li>b</ul>"
     marked = f"<title>t</title><nav>menu</nav><div class='cookie-notice'>ok?</div><article>{article}</article><section id=comments>me</section><footer>f"
