@@ -1,10 +1,12 @@
 """Main text of web pages by wrappers inferred from the pages of each host.
 
 Every page is a stream of text blocks, each known by its path of enclosing
-elements.  Streams of one host are aligned one after another into a wrapper, a
-regular expression without unions: where texts differ a block becomes a slot,
-where blocks are missing they become optional, and where they recur they become
-a repeated group.  Slots hold what the pages are about, fixed text is template.
+elements.  Text that at least half of a host's pages with such a path repeat there
+is template; it is counted over all pages first, a copied page once.  Then streams
+of one host are aligned one after another into a wrapper, a regular expression
+without unions: template text stays fixed, other blocks become slots, where blocks
+are missing they become optional, and where they recur they become a repeated
+group.  Slots hold what the pages are about.
 On every page the wrapper tells which container holds most of the varying text.
 Article marks only correct its bounds, where they enclose most of that text.  Each
 task aligns its own pages first, so a host with very many pages adds one small
@@ -114,7 +116,7 @@ def blocks(html: str) -> list[tuple[str, int, str]]:
     return found
 
 
-# A wrapper node: path, checksum of its fixed text or None for a slot, characters, pages, optional, repeated.
+# A wrapper node: path, checksum of its template text or None for a slot, characters, pages, optional, repeated.
 Node = list
 
 
@@ -125,10 +127,10 @@ def _folded(nodes: list[Node]) -> list[Node]:
         at = 0
         while at < len(nodes):
             group = nodes[at : at + period]
-            paths, end = [n[0] for n in group], at + period
-            while [n[0] for n in nodes[end : end + period]] == paths:
+            kinds, end = [n[:2] for n in group], at + period
+            while [n[:2] for n in nodes[end : end + period]] == kinds:
                 for own, other in zip(group, nodes[end : end + period], strict=True):
-                    own[1], own[2], own[3], own[5] = own[1] if own[1] == other[1] else None, own[2] + other[2], max(own[3], other[3]), True
+                    own[2], own[3], own[5] = own[2] + other[2], max(own[3], other[3]), True
                 end += period
             if end > at + period:
                 out += group
@@ -138,28 +140,29 @@ def _folded(nodes: list[Node]) -> list[Node]:
                 at += 1
         nodes = out
     if len(nodes) > MOST_NODES:  # a host without a common layout: one repeated group of all its kinds of block
-        kinds: dict[str, Node] = {}
+        merged: dict[tuple[str, int | None], Node] = {}
         for n in nodes:
-            own = kinds.setdefault(n[0], n)
+            own = merged.setdefault((n[0], n[1]), n)
             if own is not n:
-                own[1], own[2], own[3], own[4], own[5] = None, own[2] + n[2], max(own[3], n[3]), True, True
-        nodes = list(kinds.values())
+                own[2], own[3], own[4], own[5] = own[2] + n[2], max(own[3], n[3]), True, True
+        nodes = list(merged.values())
     return nodes
 
 
-def page_wrapper(found: list[tuple[str, int, str]]) -> list[Node]:
-    return _folded([[path, zlib.crc32(text.encode()), len(text), 1, False, False] for path, _, text in found])
+def page_wrapper(found: list[tuple[str, int, str]], template: set[tuple[str, int]]) -> list[Node]:
+    marked = ((path, zlib.crc32(text.encode()), len(text)) for path, _, text in found)
+    return _folded([[path, checksum if (path, checksum) in template else None, chars, 1, False, False] for path, checksum, chars in marked])
 
 
 def aligned(a: list[Node], b: list[Node]) -> list[Node]:
     """The wrapper that fits all pages of both."""
-    x, y = [n[0] for n in a], [n[0] for n in b]
+    x, y = [(n[0], n[1]) for n in a], [(n[0], n[1]) for n in b]
     steps = [("equal", 0, len(x), 0, len(y))] if x == y else SequenceMatcher(None, x, y, False).get_opcodes()
     out: list[Node] = []
     for kind, i, j, k, m in steps:
         if kind == "equal":
             for p, q in zip(a[i:j], b[k:m], strict=True):
-                out.append([p[0], p[1] if p[1] == q[1] else None, p[2] + q[2], p[3] + q[3], p[4] or q[4], p[5] or q[5]])
+                out.append([p[0], p[1], p[2] + q[2], p[3] + q[3], p[4] or q[4], p[5] or q[5]])
         else:
             out += [[*n[:4], True, n[5]] for n in a[i:j] + b[k:m]]
     return out if x == y else _folded(out)
@@ -168,8 +171,8 @@ def aligned(a: list[Node], b: list[Node]) -> list[Node]:
 def content_path(wrapper: list[Node]) -> str:
     """The innermost container that holds most of the varying text."""
     inside: dict[str, int] = {}
-    for path, fixed, chars, pages, *_ in wrapper:
-        if fixed is None or pages < TEMPLATE_PAGES:
+    for path, fixed, chars, *_ in wrapper:
+        if fixed is None:
             parts = path.split("/")
             for n in range(1, len(parts)):  # the block's own element is no container
                 inside["/".join(parts[:n])] = inside.get("/".join(parts[:n]), 0) + chars
@@ -177,11 +180,38 @@ def content_path(wrapper: list[Node]) -> str:
     return max(best, key=lambda p: (p.count("/"), p), default="")
 
 
+def _page_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each path of a page with the checksums of its texts there, and once with none."""
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            rows = []
+            for host, html in zip(*(batch.column(k).slice(at, 500).to_pylist() for k in range(2)), strict=True):
+                found = [(path, zlib.crc32(text.encode())) for path, _, text in blocks(html or "")]
+                page = zlib.crc32(repr(found).encode())
+                rows += [(host, page, *own) for own in {*found, *((path, None) for path, _ in found)}]
+            columns = list(zip(*rows, strict=True)) or [[]] * 4
+            kinds = (pa.string(), pa.int64(), pa.string(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["host", "page", "path", "checksum"])
+
+
+def _templates(pages: DataFrame) -> DataFrame:
+    """``host`` and ``template``: a JSON list of the paths and checksums of its template texts."""
+    texts = pages.select("host", "html").mapInArrow(_page_texts, "host string, page long, path string, checksum long").distinct()
+    counts = texts.groupBy("host", "path", "checksum").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES)
+    counts = stored(counts, "template-texts")
+    having = counts.where("checksum is null").select("host", "path", F.col("pages").alias("having"))
+    often = counts.where("checksum is not null").join(having, ["host", "path"]).where("2 * pages >= having")
+    return often.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list(F.struct("path", "checksum")))).alias("template"))
+
+
 def _wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found: dict[str, list[Node]] = {}
+    templates: dict[str, set[tuple[str, int]]] = {}
     for batch in batches:
-        for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            own = page_wrapper(blocks(html or ""))
+        for host, html, template in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
+            if host not in templates:
+                templates[host] = {(t["path"], t["checksum"]) for t in json.loads(template or "[]")}
+            own = page_wrapper(blocks(html or ""), templates[host])
             found[host] = aligned(found[host], own) if host in found else own
     part = zlib.crc32("".join(found).encode()) % 64
     for host, wrapper in found.items():
@@ -201,7 +231,7 @@ class Reader:
 
     def __init__(self, wrapper: list[Node]):
         self.wrapper = wrapper
-        self.fixed = {(n[0], n[1]) for n in wrapper if n[1] is not None and n[3] >= TEMPLATE_PAGES}
+        self.fixed = {(n[0], n[1]) for n in wrapper if n[1] is not None}
 
     def main_text(self, html: str) -> str:
         """The article's blocks joined by one space."""
@@ -241,7 +271,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     kinds = "host string, part int, wrapper string"
-    wrappers = pages.select("host", "html").mapInArrow(_wrappers, kinds)
+    templates = stored(_templates(pages), "templates")
+    wrappers = pages.join(templates, "host", "left").select("host", "html", "template").mapInArrow(_wrappers, kinds)
     for by in (["host", "part"], ["host"]):
         wrappers = wrappers.groupBy(*by).applyInPandas(_merged, kinds)
     wrappers = stored(wrappers.select("host", "wrapper"), "wrappers")

@@ -157,3 +157,15 @@ def test_the_wrapper_finds_the_body_beside_marked_cards(spark):
     for i, text in got.items():
         k = i % 100
         assert text == f"Story {k} {'word ' * 60}{k} {'more ' * 40}{k}", i
+
+
+def test_template_text_is_known_on_hosts_of_many_layouts(spark):
+    # Pages made up for this test: every paragraph has a class of its own.
+    share = "<p class=share>Share this story</p>"
+    body = lambda k: "".join(f"<p class=c{k}x{j}>Part {j} of {k}</p>" for j in range(12))
+    rows = [(k, f"http://large.example/{k}", f"<body><div>{share}{body(k)}{share}</div></body>") for k in range(60)]
+    # Copies of one page do not make its text a template.
+    rows += [(100 + k, f"http://copies.example/{k}", f"<body><div><p>Same</p><p>{'text ' * 9}{max(k, 4)}</p></div></body>") for k in range(8)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[k] == " ".join(f"Part {j} of {k}" for j in range(12)) for k in range(60))
+    assert got[100] == f"Same {'text ' * 9}4"
