@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_DOCS = 48
-SAMPLE_CHARS = 700
+SAMPLE_CHARS = 33_600
+PART_CHARS = 700
 UNDETERMINED = "und"
 _SLICE = 256
 _BREAK = np.uint32(1 << 31)
@@ -155,16 +155,22 @@ def _scorer(samples: dict[str, list[str]]):
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Predict the language of each text of ``docs`` from the labelled texts.
 
-    ``labelled`` has ``text`` and ``lang``; rows with a null in either are not used.  Fitting reads the first
-    ``SAMPLE_CHARS`` characters of at most ``SAMPLE_DOCS`` texts per language, chosen by a hash of the text.  Returns ``doc_id``,
+    ``labelled`` has ``text`` and ``lang``; rows with a null in either are not used.  Fitting cuts whole texts into
+    parts and reads about ``SAMPLE_CHARS`` characters of different parts per language, chosen by a hash, or all there are.  Returns ``doc_id``,
     ``lang_pred`` and ``score`` (0 to 1).  A null text or one without a letter is ``und`` with score 0, and so is every
     text if there is nothing to learn from.  Whole texts are scored.
     """
     known = labelled.where("text is not null and lang is not null").select("lang", "text")
-    part = F.struct(F.xxhash64("text", F.lit(1)).alias("order"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-    rows = known.groupBy("lang", F.pmod(F.xxhash64("text"), F.lit(SAMPLE_DOCS)).alias("draw")).agg(F.min(part)["text"].alias("text"))
+    parts = known.select("lang", F.explode(F.regexp_extract_all("text", F.lit(f"(?s)(.{{1,{PART_CHARS}}})"), F.lit(1))).alias("text"))
+    parts = parts.withColumn("order", F.xxhash64("text"))
+    sizes = parts.groupBy("lang").agg((F.approx_count_distinct("order") * F.avg(F.length("text"))).alias("chars"))
+    # Of large languages only a few times the sample is dealt out and sorted.
+    share = F.pmod("order", F.lit(1 << 30)) * F.col("chars") < 4 * SAMPLE_CHARS * (1 << 30)
+    few = parts.join(F.broadcast(sizes), "lang").where(share).select("lang", "order", "text").distinct()
+    before = Window.partitionBy("lang").orderBy("order", "text").rowsBetween(Window.unboundedPreceding, -1)
+    rows = few.withColumn("before", F.coalesce(F.sum(F.length("text")).over(before), F.lit(0))).where(F.col("before") < SAMPLE_CHARS)
     samples: dict[str, list[str]] = {}
-    for row in rows.orderBy("lang", "draw").collect():
+    for row in rows.orderBy("lang", "before").collect():
         samples.setdefault(row["lang"], []).append(row["text"])
     if not samples:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))

@@ -32,6 +32,16 @@ def test_languages(spark, letters_of):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_a_language_is_learned_from_all_of_its_only_text(spark, letters_of):
+    opening = letters_of("vwxyz", 200)  # made up, over 700 characters that both texts share
+    kinds = {"aa": "abcde", "bb": "fghij"}
+    labelled = spark.createDataFrame([(f"{opening} {letters_of(a, 400)}", k) for k, a in kinds.items()], "text string, lang string")
+    rows = [(i, letters_of(kinds[k], 40), k) for i, k in enumerate(list(kinds) * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in identify_languages(docs, labelled).collect()}
+    assert got == {i: k for i, _, k in rows}
+
+
 def test_toxicity_on_texts_held_out(spark, letters_of):
     rng = random.Random(3)
     rows = []
