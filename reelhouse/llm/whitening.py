@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 STEPS = 1024.0
 OFFSET = 100_000
 #: Directions followed beside the wanted ones, so that the wanted spectrum is well apart from the rest.
-SPARE = 16
+SPARE = 24
 #: Degree of the filter polynomial: passes over the rows between two Rayleigh-Ritz steps.
 DEGREE = 8
 #: Residual, against the largest eigenvalue, at which a block is settled.
-SETTLED = 2e-14
+SETTLED = 1e-13
 _LARGEST = float(1 << 40)
 
 WHITENED = "vec_id long, component int, n long, deviation long, whitened double, explained double"
@@ -84,7 +84,7 @@ def _summed(vectors: DataFrame, dims: int, columns: int, part: Callable[[np.ndar
 
     names = [f"c{i}" for i in range(width)]
     parts = vectors.mapInArrow(run, "line int, " + ", ".join(f"{c} {kind}" for c in names))
-    rows = parts.groupBy("line").agg(*[F.sum(c).alias(c) for c in names]).orderBy("line").collect()
+    rows = sorted(parts.groupBy("line").agg(*[F.sum(c).alias(c) for c in names]).collect())
     return np.array([[row[c] for c in names] for row in rows], np.int64 if columns == 0 else float).reshape(-1, width)
 
 
