@@ -15,8 +15,10 @@ from reelhouse.llm.nearest import nearest_neighbours
 from reelhouse.llm.packing import pack_documents
 from reelhouse.llm.site_quality import document_quality
 from reelhouse.llm.substring_dedup import remove_repeated_passages
+from reelhouse.llm.text_outliers import judge_texts
 from reelhouse.llm.toxicity import score_toxicity, toxicity_model
 from reelhouse.llm.url_trust import Rule, judge_urls
+from reelhouse.llm.whitening import whiten
 
 URL_RULES = [
     Rule("allow", "com", "/"),
@@ -92,3 +94,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document; its source is the site and its language the section."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", F.col("source").alias("site"), F.col("lang").alias("section"))
     return document_quality(docs, _table(spark, tables_dir, "labels"))
+
+
+def text_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of every document, and whether it is fit for training beside others of its language and source."""
+    return judge_texts(_table(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the eight leading principal components, scaled to unit variance."""
+    return whiten(_table(spark, tables_dir, "embeddings"))
