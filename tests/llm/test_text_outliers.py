@@ -39,7 +39,7 @@ def test_junk_is_rejected_wherever_it_is_common(spark):
     rng = random.Random(3)
     vocabulary = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(3000)]
     rows = []
-    for lang, source, n in [("en", "big", 900), ("en", None, 250), (None, "small", 30), ("de", "small", 190)]:
+    for lang, source, n in [("en", "big", 900), ("en", None, 250), (None, "small", 120), ("de", "small", 120)]:
         rows += [(prose(rng, rng.randint(60, 900), vocabulary), lang, source, "good") for _ in range(n)]
         # A quarter of each group is junk full of symbols.
         rows += [(prose(rng, 200, ["###", "$|$"] * 500 + vocabulary), lang, source, "junk") for _ in range(n // 3)]
