@@ -80,6 +80,9 @@ MARKS_SCHEMA = StructType(
     [_s("job_name"), _s("mark_value", TimestampNTZType()), _s("committed_at", TimestampNTZType())]
 )
 
+# Which landing file came with which load of Bronze.
+LOADED_FILES_SCHEMA = StructType([_s("source_file"), _s("load"), _s("loaded_at", TimestampNTZType())])
+
 COLUMN_TAGS_SCHEMA = StructType([_s("table_name"), _s("column_name"), _s("tag")])
 
 CONTENT_GRANTS_SCHEMA = StructType(
