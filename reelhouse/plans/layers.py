@@ -331,6 +331,35 @@ def run_all_layers(spark: SparkSession, tables_dir: str, run_start: _dt.datetime
 # Maintenance and export
 
 
+def retract_run_job(
+    bronze_df: DataFrame, silver_df: DataFrame, run_id: str, bronze_now: SnapshotTable, silver_now: SnapshotTable, gold_now: SnapshotTable, files_path: str
+) -> int:
+    """Store Bronze and Silver without one ingestion run, and Gold as if it had never run; returns Gold's rows.
+
+    Where the run had delivered an event again, the next best copy counts once more.  ``files_path`` gets the landing
+    files that no remaining run has loaded, for another try.  Inputs stay as they are, so a stopped retraction is simply repeated.
+    """
+    others = ~F.col("ingestion_run_id").eqNullSafe(F.lit(run_id))
+    bronze_now.overwrite(bronze_df.where(others))
+    silver_now.overwrite(silver_df.where(others))
+    loaded = bronze_now.read().select("source_file").distinct()
+    bronze_df.where(~others).select("source_file").distinct().join(loaded, "source_file", "left_anti").write.mode("overwrite").parquet(files_path)
+    return gold_build_job(dedupe_latest(silver_now.read()), gold_now)
+
+
+def retract_run(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """Take one ingestion run (by default Silver's latest) back out of all layers; read Gold back."""
+    work, stored = new_work_dir(spark, "retract_run"), silver(spark, tables_dir)
+    if run_id is None:
+        latest = stored.orderBy(F.desc("bronze_ingested_at"), "ingestion_run_id").select("ingestion_run_id").first()
+        run_id = latest and latest[0]
+    gold_now = gold_snapshot(spark, f"{work}/user_features")
+    layer = lambda name, schema: SnapshotTable(spark, f"{work}/{name}", schema, "ingestion_batch_ts")
+    bronze_now, silver_now = layer("bronze_events", BRONZE_SCHEMA), layer("silver_events", SILVER_SCHEMA)
+    retract_run_job(bronze(spark, tables_dir), stored, run_id, bronze_now, silver_now, gold_now, f"{work}/files_to_load_again")
+    return gold_now.read()
+
+
 def recluster_job(df: DataFrame, snapshot: SnapshotTable, by: str = "ingestion_batch_ts", num_files: int | None = None) -> int:
     """Rewrite a table range-clustered on ``by`` as a new snapshot; readers switch once it is complete.
 

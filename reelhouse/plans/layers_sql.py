@@ -4,7 +4,7 @@ Only jobs whose output does not depend on a run id or a clock have an entry;
 run-stamped columns are checked separately by the tests.
 """
 
-from reelhouse.plans.features_sql import AFFINITY_CTE, DAILY_CTE
+from reelhouse.plans.features_sql import AFFINITY_CTE, DAILY_CTE, GOLD_USER_FEATURES_SQL
 from reelhouse.plans.reports_sql import CURRENT_MARK, PARSED_TS
 
 FIELDS = "['user_id', 'content_id', 'content_title', 'genre', 'event_type', 'watch_seconds', 'device', 'event_ts', 'ingestion_batch_ts']"
@@ -212,3 +212,17 @@ WITH {CLEANED_INCREMENT_CTE},
 both_layers AS (SELECT {_SILVER_COLS} FROM silver_events UNION ALL SELECT * FROM increment),
 {_latest('both_layers')} SELECT * FROM events
 """
+
+_SERVING = "SELECT * FROM ({gold}) WHERE user_id IS NOT NULL AND event_date IS NOT NULL QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_date DESC) = 1"
+
+SERVING_FEATURE_DELTA_SQL = f"""
+WITH before AS ({_SERVING.format(gold=GOLD_USER_FEATURES_SQL)}), after AS ({_SERVING.format(gold=GOLD_REFRESH_SQL)}),
+changed AS (SELECT * FROM after EXCEPT SELECT * FROM before)
+SELECT c.*, CASE WHEN b.user_id IS NULL THEN 'insert' ELSE 'update' END AS change FROM changed c LEFT JOIN before b USING (user_id)
+"""
+
+_LATEST_RUN = "(SELECT ingestion_run_id FROM silver_events ORDER BY bronze_ingested_at DESC, ingestion_run_id LIMIT 1)"
+
+RETRACT_RUN_SQL = GOLD_USER_FEATURES_SQL.replace(
+    "FROM silver_events", f"FROM (SELECT * FROM silver_events WHERE ingestion_run_id IS DISTINCT FROM {_LATEST_RUN})"
+)

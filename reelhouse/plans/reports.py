@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.operators import activity, approx, cooccurrence, governance, models, quality, titles
-from reelhouse.operators.dedupe import rows_after
+from reelhouse.operators import activity, approx, cooccurrence, governance, models, quality, serving, titles, viewings
+from reelhouse.operators.dedupe import clean_bronze, rows_after
 from reelhouse.operators.features import daily_metrics, daily_watch_metrics, user_features
 from reelhouse.operators.features import feature_drift_report as feature_drift
 from reelhouse.operators.features import late_event_impact as late_impact
@@ -217,6 +217,11 @@ def lineage_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.lineage_by_run(bronze(spark, tables_dir), silver(spark, tables_dir), silver_mark(spark, tables_dir))
 
 
+def silver_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: events missing from Silver, unexpected, repeated or altered against its Bronze rows."""
+    return quality.silver_reconciliation(bronze(spark, tables_dir), silver(spark, tables_dir), silver_mark(spark, tables_dir))
+
+
 def ingestion_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: delays from landing window to Bronze and from Bronze to Silver."""
     return quality.ingestion_latency_report(bronze(spark, tables_dir), silver(spark, tables_dir))
@@ -301,3 +306,22 @@ def content_catalog_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 def late_event_impact(spark: SparkSession, tables_dir: str, grace_days: int = 1) -> DataFrame:
     """Per event day: user-days whose first daily build was changed by events that arrived later."""
     return late_impact(silver(spark, tables_dir), grace_days)
+
+
+# Simultaneous viewings and serving rows
+
+
+def peak_concurrent_viewings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: the most viewings at one time, and when that was first reached."""
+    return viewings.peak_concurrent_viewings(events(spark, tables_dir))
+
+
+def shared_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users watching on several devices at once: how many, for how long, on how many days."""
+    return viewings.shared_accounts(events(spark, tables_dir))
+
+
+def serving_feature_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose latest features change through the pending Bronze increment, with the new row."""
+    pending = clean_bronze(rows_after(bronze(spark, tables_dir), silver_mark(spark, tables_dir)))
+    return serving.serving_feature_delta(silver(spark, tables_dir), pending)

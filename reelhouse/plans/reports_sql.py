@@ -493,3 +493,56 @@ per_day AS (
 SELECT p.event_date, p.user_days, p.user_days_changed, coalesce(l.n, 0) AS late_rows, p.late_watch_seconds
 FROM per_day p LEFT JOIN late l ON p.event_date IS NOT DISTINCT FROM l.event_date
 """
+
+VIEWINGS_CTE = """viewings AS (
+  SELECT user_id, device, event_ts - to_seconds(watch_seconds) AS began, event_ts AS ended
+  FROM events WHERE event_ts IS NOT NULL AND watch_seconds BETWEEN 1 AND 3600)"""
+
+# The number that are on can only be highest where a viewing begins or a day does.
+PEAK_CONCURRENT_VIEWINGS_SQL = f"""
+WITH {E}, {VIEWINGS_CTE},
+times AS (SELECT began AS t FROM viewings UNION SELECT date_trunc('day', ended) FROM viewings),
+levels AS (SELECT t, count(*) AS level FROM times JOIN viewings ON began <= t AND t < ended GROUP BY t)
+SELECT CAST(t AS DATE) AS event_date, max(level) AS peak_viewings, arg_min(t, (-level, t)) AS peak_at FROM levels GROUP BY 1
+"""
+
+SHARED_ACCOUNTS_SQL = f"""
+WITH {E}, {VIEWINGS_CTE},
+known AS (SELECT * FROM viewings WHERE user_id IS NOT NULL AND device IS NOT NULL AND device NOT IN ('', 'unknown')),
+times AS (SELECT user_id, began AS t FROM known UNION SELECT user_id, ended FROM known
+          UNION SELECT user_id, date_trunc('day', ended) FROM known),
+spans AS (SELECT user_id, t, lead(t) OVER (PARTITION BY user_id ORDER BY t) AS until FROM times),
+levels AS (SELECT s.user_id, s.t, s.until, count(DISTINCT k.device) AS devices
+           FROM spans s JOIN known k ON s.user_id = k.user_id AND k.began <= s.t AND s.t < k.ended GROUP BY 1, 2, 3)
+SELECT user_id, max(devices) AS max_devices, CAST(floor(sum(epoch_us(until) - epoch_us(t)) / 1e6) AS BIGINT) AS shared_seconds,
+       count(DISTINCT CAST(t AS DATE)) AS shared_days
+FROM levels WHERE devices >= 2 GROUP BY 1
+"""
+
+_RUN_KEY = "ingestion_run_id, bronze_ingested_at, user_id, content_id, event_type"
+_VALUES = "content_title, genre, watch_seconds, coalesce(device, 'unknown') AS device, ingestion_batch_ts, source_file"
+_SAME_KEY = " AND ".join(
+    f"b.{c} IS NOT DISTINCT FROM s.{c}" for c in ("ingestion_run_id", "bronze_ingested_at", "user_id", "content_id", "event_type", "ts")
+)
+_SAME_ROW = _SAME_KEY + "".join(
+    f" AND b.{c} IS NOT DISTINCT FROM s.{c}" for c in ("content_title", "genre", "watch_seconds", "device", "ingestion_batch_ts", "source_file")
+)
+
+SILVER_RECONCILIATION_SQL = f"""
+WITH b AS (SELECT DISTINCT {_RUN_KEY}, {PARSED_TS} AS ts, {_VALUES} FROM bronze_events),
+s AS (SELECT {_RUN_KEY}, event_ts AS ts, {_VALUES} FROM silver_events),
+expected AS (SELECT DISTINCT {_RUN_KEY}, ts FROM b),
+stored AS (SELECT {_RUN_KEY}, ts, count(*) AS n FROM s GROUP BY ALL),
+altered AS (SELECT DISTINCT {_RUN_KEY}, ts FROM s WHERE NOT EXISTS (SELECT 1 FROM b WHERE {_SAME_ROW})
+            AND EXISTS (SELECT 1 FROM b WHERE {_SAME_KEY})),
+facts AS (
+  SELECT ingestion_run_id, bronze_ingested_at, 1 AS e, 0 AS s, 0 AS m, 0 AS r, 0 AS a FROM expected
+  UNION ALL SELECT ingestion_run_id, bronze_ingested_at, 0, 1, 0, n - 1, 0 FROM stored
+  UNION ALL SELECT ingestion_run_id, bronze_ingested_at, 0, 0, 1, 0, 0 FROM expected b WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE {_SAME_KEY})
+  UNION ALL SELECT ingestion_run_id, bronze_ingested_at, 0, 0, 0, 0, 1 FROM altered)
+SELECT ingestion_run_id, bronze_ingested_at, CAST(sum(e) AS BIGINT) AS expected_events, CAST(sum(s) AS BIGINT) AS stored_events,
+       CAST(sum(m) AS BIGINT) AS missing_events, CAST(sum(s) - sum(e) + sum(m) AS BIGINT) AS unexpected_events,
+       CAST(sum(r) AS BIGINT) AS repeated_rows, CAST(sum(a) AS BIGINT) AS altered_events,
+       coalesce(bronze_ingested_at <= {CURRENT_MARK}, false) AS covered_by_mark
+FROM facts GROUP BY 1, 2
+"""
