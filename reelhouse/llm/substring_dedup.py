@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.staging import stored
-from reelhouse.llm.word_arrays import WordHasher, text_blocks, window_hashes, word_ends
+from reelhouse.llm.word_arrays import WordHasher, mix, text_blocks, window_hashes, word_ends
 
 PASSAGES_PER_SHARD = 2_000
+#: Texts are hashed in parts of about ``PART_BYTES`` and sent on in blocks of about ``BLOCK_BYTES``.
+PART_BYTES = 1 << 19
 BLOCK_BYTES = 1 << 22
-_ENTRIES = "bucket int, settled boolean, docs binary, counts binary, windows binary, values binary"
+_PACKED = "bucket int, settled boolean, docs binary, counts binary, windows binary, values binary"
 _CLAIMS = "doc_id long, refs array<long>, counts binary, windows binary"
 _ITEMS = "ref long, doc_id long, first int, text string"
 
@@ -49,19 +51,26 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(values)))
 
 
-def _claims(docs: np.ndarray, refs: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
-    """One row per document: which windows an earlier document has, and the earliest such document."""
-    order = np.lexsort((windows, docs))
-    docs, refs, windows = docs[order], refs[order], windows[order]
-    rows: dict[str, list] = {"doc_id": [], "refs": [], "counts": [], "windows": []}
-    for a, n in zip(*_runs(docs), strict=True):
-        at, counts = _runs(refs[a : a + n])
-        rows["doc_id"].append(int(docs[a]))
-        rows["refs"].append(refs[a : a + n][at])
-        rows["counts"].append(_planes(counts))
-        rows["windows"].append(_planes(np.diff(windows[a : a + n], prepend=0)))
-    kinds = [("doc_id", pa.int64()), ("refs", pa.list_(pa.int64())), ("counts", pa.binary()), ("windows", pa.binary())]
-    return pa.RecordBatch.from_pydict(rows, pa.schema(kinds))
+def _packed(bucket: np.ndarray, settled: bool, docs: np.ndarray, windows: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Windows of documents, each with a value, as one row per bucket."""
+    order = np.lexsort((windows, docs, bucket))
+    bucket, docs, windows, values = bucket[order], docs[order], windows[order].astype(np.int64), values[order]
+    for a, n in zip(*_runs(bucket), strict=True):
+        own = slice(a, a + n)
+        at, counts = _runs(docs[own])
+        steps = np.diff(windows[own], prepend=0)
+        steps[at] = windows[own][at]
+        row = {"bucket": pa.array([bucket[a]], pa.int32()), "settled": [settled], "docs": [docs[own][at].astype("<i8").tobytes()]}
+        row |= {"counts": [_planes(counts)], "windows": [_planes(steps)], "values": [values[own].astype("<i8").tobytes()]}
+        yield pa.RecordBatch.from_pydict(row)
+
+
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents, windows and values of a packed row."""
+    counts, steps = _unplanes(row["counts"]), _unplanes(row["windows"])
+    total, begin = np.cumsum(steps), np.cumsum(counts) - counts
+    windows = total - np.repeat(total[begin] - steps[begin], counts)
+    return np.repeat(np.frombuffer(row["docs"], "<i8"), counts), windows.astype(np.int32), np.frombuffer(row["values"], "<i8")
 
 
 def _entries(size: int, buckets: int):
@@ -70,67 +79,91 @@ def _entries(size: int, buckets: int):
     A window that an earlier document of the same block has is settled there: it carries that document in place of its hash.
     """
 
-    def packed(bucket: int, settled: bool, docs: np.ndarray, windows: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        at, counts = _runs(docs)
-        steps = np.diff(windows, prepend=0)
-        steps[at] = windows[at]
-        row = {"bucket": pa.array([bucket], pa.int32()), "settled": [settled], "docs": [docs[at].astype("<i8").tobytes()]}
-        row |= {"counts": [_planes(counts)], "windows": [_planes(steps)], "values": [values.astype("<i8").tobytes()]}
-        return pa.RecordBatch.from_pydict(row)
+    def hashed(hasher: WordHasher, ids: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        words, _, first = hasher(data, offsets)
+        hashes, at = window_hashes(words, first, size)
+        text = np.searchsorted(first, at, "right") - 1
+        return hashes, ids[text], (at - first[text]).astype(np.int32)
+
+    def dealt(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        hashes, docs, windows = (np.concatenate(c) for c in zip(*parts, strict=True))
+        if not len(hashes):
+            return
+        earliest = _earliest(hashes, docs)
+        settled, open_ = earliest < docs, earliest == docs
+        if settled.any():
+            somewhere = np.full(settled.sum(), docs[0] % buckets)
+            yield from _packed(somewhere, True, docs[settled], windows[settled], earliest[settled])
+        bucket = (hashes[open_] >> np.uint64(32)) % np.uint64(buckets)
+        yield from _packed(bucket, False, docs[open_], windows[open_], hashes[open_].view(np.int64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher, parts, held = WordHasher(room=PART_BYTES), [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for start, data, offsets in text_blocks(batch.column(1), BLOCK_BYTES):
-                words, _, first = hasher(data, offsets)
-                hashes, at = window_hashes(words, first, size)
-                if not len(at):
-                    continue
-                text = np.searchsorted(first, at, "right") - 1
-                docs, windows = ids[start + text], at - first[text]
-                order = np.argsort(hashes)
-                begin, n = _runs(hashes[order])
-                earliest = np.empty_like(docs)
-                earliest[order] = np.repeat(np.minimum.reduceat(docs[order], begin), n)
-                settled = np.flatnonzero(earliest < docs)
-                if len(settled):
-                    yield packed(int(start + ids[0]) % buckets, True, docs[settled], windows[settled], earliest[settled])
-                open_ = np.flatnonzero(earliest == docs)
-                bucket = ((hashes[open_] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
-                by_bucket = np.argsort(bucket, kind="stable")
-                for a, many in zip(*_runs(bucket[by_bucket]), strict=True):
-                    own = open_[by_bucket[a : a + many]]
-                    yield packed(int(bucket[by_bucket[a]]), False, docs[own], windows[own], hashes[own].view(np.int64))
+            for start, data, offsets in text_blocks(batch.column(1), PART_BYTES):
+                parts.append(hashed(hasher, ids[start:], data, offsets))
+                held += len(data)
+                if held >= BLOCK_BYTES:
+                    yield from dealt(parts)
+                    parts, held = [], 0
+        if parts:
+            yield from dealt(parts)
 
     return run
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within one bucket, find the earliest document of each window hash; later documents get a claim."""
-    parts: list[tuple[np.ndarray, ...]] = []
-    for batch in batches:
-        for row in batch.to_pylist():
-            counts = _unplanes(row["counts"])
-            docs = np.repeat(np.frombuffer(row["docs"], "<i8"), counts)
-            steps = _unplanes(row["windows"])
-            total = np.cumsum(steps)
-            begin = np.cumsum(counts) - counts
-            windows = total - np.repeat(total[begin] - steps[begin], counts)
-            values = np.frombuffer(row["values"], "<i8")
-            if row["settled"]:
-                yield _claims(docs, values, windows)
-            else:
-                parts.append((values, docs, windows.astype(np.int32)))
-    if parts:
-        hashes, docs, windows = (np.concatenate(c) for c in zip(*parts, strict=True))
-        del parts
-        order = np.argsort(hashes)
-        begin, n = _runs(hashes[order])
-        earliest = np.repeat(np.minimum.reduceat(docs[order], begin), n)
-        later = np.flatnonzero(earliest < docs[order])
-        if len(later):
-            yield _claims(docs[order[later]], earliest[later], windows[order[later]])
+def _earliest(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each window the first document that has its hash."""
+    order = np.argsort(hashes)
+    begin, n = _runs(hashes[order])
+    earliest = np.empty_like(docs)
+    earliest[order] = np.repeat(np.minimum.reduceat(docs[order], begin), n)
+    return earliest
+
+
+def _meet(buckets: int):
+    """Find the earliest document of each window hash of a bucket; what later documents have of it is dealt out by document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, claims = [], []
+        for batch in batches:
+            for row in batch.to_pylist():
+                (claims if row["settled"] else parts).append(_unpacked(row))
+        if parts:
+            docs, windows, hashes = (np.concatenate(c) for c in zip(*parts, strict=True))
+            del parts
+            earliest = _earliest(hashes, docs)
+            later = np.flatnonzero(earliest < docs)
+            claims.append((docs[later], windows[later], earliest[later]))
+            del docs, windows, hashes, earliest
+        if claims:
+            docs, windows, refs = (np.concatenate(c) for c in zip(*claims, strict=True))
+            yield from _packed(mix(docs.astype(np.uint64)) % np.uint64(buckets), True, docs, windows, refs)
+
+    return run
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document: which windows an earlier document has, and the earliest such document."""
+    parts = [_unpacked(row) for batch in batches for row in batch.to_pylist()]
+    if not parts:
+        return
+    docs, windows, refs = (np.concatenate(c) for c in zip(*parts, strict=True))
+    del parts
+    order = np.lexsort((windows, docs))
+    docs, refs, windows = docs[order], refs[order], windows[order].astype(np.int64)
+    kinds = pa.schema([("doc_id", pa.int64()), ("refs", pa.list_(pa.int64())), ("counts", pa.binary()), ("windows", pa.binary())])
+    rows: list[dict] = []
+    for a, n in zip(*_runs(docs), strict=True):
+        at, counts = _runs(refs[a : a + n])
+        steps = np.diff(windows[a : a + n], prepend=0)
+        rows.append({"doc_id": docs[a], "refs": refs[a : a + n][at], "counts": _planes(counts), "windows": _planes(steps)})
+        if len(rows) == 1000:
+            yield pa.RecordBatch.from_pylist(rows, kinds)
+            rows = []
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, kinds)
 
 
 def _passages(size: int):
@@ -150,10 +183,8 @@ def _passages(size: int):
                         rows.append((doc, None, 0, raw[offsets[i] : offsets[i + 1]].decode()))
                     if not own:
                         continue
-                    refs = np.concatenate([np.repeat(np.array(c["refs"], np.int64), _unplanes(c["counts"])) for c in own])
-                    windows = np.concatenate([np.cumsum(_unplanes(c["windows"])) for c in own])
-                    order = np.argsort(windows)
-                    refs, windows = refs[order], windows[order]
+                    refs = np.repeat(np.array(own["refs"], np.int64), _unplanes(own["counts"]))
+                    windows = np.cumsum(_unplanes(own["windows"]))
                     breaks = np.flatnonzero((np.diff(windows) != 1) | (np.diff(refs) != 0)) + 1
                     for a, b in zip(np.append(0, breaks), np.append(breaks, len(windows)), strict=True):
                         x, y = first[i] + windows[a], first[i] + windows[b - 1] + size - 1
@@ -268,9 +299,10 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = docs.mapInArrow(_entries(size, buckets), _ENTRIES).repartitionById(buckets, "bucket")
-    claims = stored(entries.mapInArrow(_meet, _CLAIMS), "claims")
-    own = claims.groupBy("doc_id").agg(F.collect_list(F.struct("refs", "counts", "windows")).alias("claims"))
+    entries = docs.mapInArrow(_entries(size, buckets), _PACKED).repartitionById(buckets, "bucket")
+    found = entries.mapInArrow(_meet(buckets), _PACKED).repartitionById(buckets, "bucket")
+    claims = stored(found.mapInArrow(_gather, _CLAIMS), "claims")
+    own = claims.select("doc_id", F.struct("refs", "counts", "windows").alias("claims"))
     cited = claims.select(F.explode("refs").alias("doc_id")).distinct().withColumn("cited", F.lit(True))
     marked = docs.join(own.join(cited, "doc_id", "full"), "doc_id").select("doc_id", "text", "claims", "cited")
     items = stored(marked.mapInArrow(_passages(size), _ITEMS), "passages")

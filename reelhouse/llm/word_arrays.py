@@ -42,16 +42,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class WordHasher:
-    """Finds and hashes the words of a block; ``lower`` reads A-Z as a-z."""
+    """Finds and hashes the words of a block; ``lower`` reads A-Z as a-z.  Blocks of up to ``room`` bytes share one table."""
 
-    def __init__(self, lower: bool = False):
+    def __init__(self, lower: bool = False, room: int = BLOCK_BYTES):
         self.space = np.zeros(256, bool)
         self.space[list(SPACES)] = True
         self.value = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
         self.value[self.space] = 0
         if lower:
             self.value[65:91] = self.value[97:123]
-        self._grow(BLOCK_BYTES)
+        self._grow(room)
 
     def _grow(self, size: int) -> None:
         self.up, self.down = (np.full(size + 1, base, np.uint64) for base in (_BASE, _INVERSE))
