@@ -14,13 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.word_arrays import text_blocks
 
 POSITIVES = 4_000
 UNLABELLED = 10_000
+#: Bytes of text in each of the two samples at most.
+SAMPLE_BYTES = 100 << 20
 GRAMS = 4_096
 _GRAM = 5
 _BITS = 22
@@ -153,19 +155,22 @@ def _scorer(model: ToxicityModel):
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
-    At most ``POSITIVES`` toxic texts and ``UNLABELLED`` texts of any kind are read, chosen by a hash of the id.  The class prior is
-    the toxic share of all labels that are not null.
+    At most ``POSITIVES`` toxic texts and ``UNLABELLED`` texts of any kind are read, and ``SAMPLE_BYTES`` of either, chosen by a hash
+    of the id.  Only ids and lengths are shuffled to choose them.  The class prior is the toxic share of all labels that are not null.
     """
     known = labels.where("toxic is not null").groupBy().agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     prior = (known["toxic"] or 0) / max(1, known["n"])
     docs = docs.where("text is not null").select("doc_id", "text")
-    confirmed = docs.join(labels.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    sizes = docs.select("doc_id", F.octet_length("text").cast("long").alias("size"))
 
-    def some(df: DataFrame, most: int) -> pa.Array:
-        ids = df.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-        return df.join(F.broadcast(ids), "doc_id", "left_semi").select("text").toArrow().column(0).combine_chunks()
+    def some(ids: DataFrame, most: int) -> pa.Array:
+        first = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        so_far = Window.orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = first.withColumn("total", F.sum("size").over(so_far)).where(F.col("total") <= SAMPLE_BYTES).select("doc_id")
+        return docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").toArrow().column(0).combine_chunks()
 
-    return fit(some(confirmed, POSITIVES), some(docs, UNLABELLED), prior)
+    confirmed = sizes.join(labels.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    return fit(some(confirmed, POSITIVES), some(sizes, UNLABELLED), prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
