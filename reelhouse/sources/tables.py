@@ -139,7 +139,7 @@ def publish_partitions(spark: SparkSession, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
-COMMIT_SCHEMA = "snapshot_path string, rows bigint, committed_at timestamp_ntz, watermark bigint"
+COMMIT_SCHEMA = "snapshot_path string, rows bigint, committed_at timestamp_ntz"
 
 
 class SnapshotTable:
@@ -165,7 +165,7 @@ class SnapshotTable:
         return scan_or_empty(self.spark, self.commits_path, StructType.fromDDL(COMMIT_SCHEMA))
 
     def current_commit(self):
-        """The latest commit row (path, rows, time, watermark), or None before the first write."""
+        """The latest commit row (path, rows, time), or None before the first write."""
         rows = self.commits().orderBy(F.col("committed_at").desc()).limit(1).collect()
         return rows[0] if rows else None
 
@@ -179,12 +179,8 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return scan_table(self.spark, path, self.schema).select(*self.schema.fieldNames())
 
-    def overwrite(self, df: DataFrame, watermark: int | None = None) -> int:
-        """Write ``df`` as the new snapshot (schema included) and commit it; returns its rows.
-
-        ``watermark`` is stored with the commit for callers that track how far
-        a snapshot reaches, such as the last stream batch it covers.
-        """
+    def overwrite(self, df: DataFrame) -> int:
+        """Write ``df`` as the new snapshot (schema included) and commit it; returns its rows."""
         now = utc_now()
         path = f"{self.root}/snapshots/{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
@@ -195,6 +191,6 @@ class SnapshotTable:
                 d.write.mode("errorifexists").parquet(path)
 
         rows = _observed_write(df, write)
-        commit = self.spark.createDataFrame([(path, rows, now, watermark)], COMMIT_SCHEMA)
+        commit = self.spark.createDataFrame([(path, rows, now)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
         return rows

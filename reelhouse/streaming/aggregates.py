@@ -3,8 +3,8 @@
 Streaming aggregations run in update mode without a watermark, so late rows
 are never dropped however late they are; state holds one entry per group
 (a user-day or a title-hour), bounded by the calendar and the catalogue.
-After each micro-batch the changed groups are appended to an update log in
-a folder per batch id; readers take the latest version of each group.
+The groups that a micro-batch changes are stored in a partition per batch id;
+readers take the latest version of each group.
 """
 
 from __future__ import annotations
@@ -18,43 +18,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from reelhouse.functions.columns import count_where, event_date, parse_event_time
 from reelhouse.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from reelhouse.session import new_work_dir
 from reelhouse.sources.tables import table_path
-from reelhouse.streaming.common import UpdateLog, drain, stream_table
-
-
-def publish_updates(
-    spark: SparkSession,
-    aggregated: DataFrame,
-    log_path: str,
-    checkpoint: str,
-    keys: list[str] | None = None,
-    compact_every: int | None = 20,
-) -> None:
-    """Append the groups changed by each micro-batch to an update log.
-
-    With ``keys``, the log is compacted after every ``compact_every`` batches,
-    so reading the current values touches one snapshot and the few newest
-    batch folders.
-    """
-    log = UpdateLog(spark, log_path, keys or [], aggregated.schema)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
-        if keys and compact_every and batch_id % compact_every == compact_every - 1:
-            log.compact(batch_id)
-
-    drain(aggregated.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+from reelhouse.streaming.common import latest_values, publish_updates, stream_table
 
 
-def read_published(spark: SparkSession, log_path: str, keys: list[str], columns: list[str]) -> DataFrame:
+def read_published(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
     """Current value of every group: its latest published version."""
-    schema = spark.read.parquet(f"{log_path.rstrip('/')}/batches").drop("batch_id").schema
-    return UpdateLog(spark, log_path, keys, schema).read().select(*columns)
+    return latest_values(spark.read.parquet(path), keys, columns)
 
 
 def daily_watch_totals(silver_stream: DataFrame) -> DataFrame:
@@ -75,7 +49,7 @@ def streaming_daily_watch(spark: SparkSession, tables_dir: str, max_files_per_tr
     """Keep per-user daily totals current from the Silver stream; read the published totals."""
     work = new_work_dir(spark, "streaming_daily_watch")
     feed = stream_table(spark, table_path(tables_dir, "silver_events"), SILVER_SCHEMA, max_files_per_trigger)
-    publish_updates(spark, daily_watch_totals(feed), f"{work}/updates", f"{work}/_checkpoint", ["user_id", "event_date"])
+    publish_updates(daily_watch_totals(feed), f"{work}/updates", f"{work}/_checkpoint")
     return read_published(spark, f"{work}/updates", ["user_id", "event_date"], DAILY_COLUMNS)
 
 
@@ -94,7 +68,7 @@ def streaming_hourly_title_plays(spark: SparkSession, tables_dir: str, max_files
     """Count title starts per event-time hour from the Bronze feed; read the published counts."""
     work = new_work_dir(spark, "streaming_hourly_title_plays")
     feed = stream_table(spark, table_path(tables_dir, "bronze_events"), BRONZE_SCHEMA, max_files_per_trigger)
-    publish_updates(spark, hourly_title_plays(feed), f"{work}/updates", f"{work}/_checkpoint", ["window_start", "content_id"])
+    publish_updates(hourly_title_plays(feed), f"{work}/updates", f"{work}/_checkpoint")
     return read_published(spark, f"{work}/updates", ["window_start", "content_id"], ["window_start", "content_id", "plays"])
 
 
@@ -140,36 +114,20 @@ def churn_alert_events(silver_stream: DataFrame) -> DataFrame:
 ALERT_KEYS = ["user_id", "event_date"]
 
 
-def publish_alerts(spark: SparkSession, silver_stream: DataFrame, log_path: str, checkpoint: str, compact_every: int | None = 20) -> None:
-    """Append each micro-batch's alert, update and withdrawal events to the alert log.
-
-    The log keeps every event in its batch folder; it is compacted into the
-    latest event per user-day every ``compact_every`` batches for readers.
-    """
-    events = churn_alert_events(silver_stream)
-    log = UpdateLog(spark, log_path, ALERT_KEYS, events.schema)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            log.compact(batch_id)
-
-    drain(events.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
-
-
-def alert_log(spark: SparkSession, log_path: str) -> UpdateLog:
-    return UpdateLog(spark, log_path, ALERT_KEYS, StructType.fromDDL(ALERT_SCHEMA))
+def publish_alerts(silver_stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Store each micro-batch's alert, update and withdrawal events."""
+    publish_updates(churn_alert_events(silver_stream), path, checkpoint, "append")
 
 
-def current_alerts(spark: SparkSession, log_path: str) -> DataFrame:
+def current_alerts(spark: SparkSession, path: str) -> DataFrame:
     """User-days whose latest alert event is not a withdrawal."""
-    latest = alert_log(spark, log_path).read()
-    return latest.where(F.col("action") != "withdraw").select("user_id", "event_date", "abandons")
+    latest = read_published(spark, path, ALERT_KEYS, [*ALERT_KEYS, "abandons", "action"])
+    return latest.where(F.col("action") != "withdraw").drop("action")
 
 
 def streaming_churn_alerts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raise and withdraw churn alerts from the Silver stream; read the alerts standing at the end."""
     work = new_work_dir(spark, "streaming_churn_alerts")
     feed = stream_table(spark, table_path(tables_dir, "silver_events"), SILVER_SCHEMA, max_files_per_trigger)
-    publish_alerts(spark, feed, f"{work}/alerts", f"{work}/_checkpoint")
+    publish_alerts(feed, f"{work}/alerts", f"{work}/_checkpoint")
     return current_alerts(spark, f"{work}/alerts")
