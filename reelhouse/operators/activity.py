@@ -8,10 +8,13 @@ partition by user directly.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import count_where, event_date, safe_share
+from reelhouse.operators.features import daily_watch_metrics
 from reelhouse.operators.sequences import DEFAULT_CHUNK_SECONDS, running_count, seconds_since_epoch, with_previous
 
 
@@ -139,6 +142,27 @@ def top_genre_as_of_day(events: DataFrame) -> DataFrame:
     )
 
 
+def labelled_churn_features(events: DataFrame, last_day: _dt.date | None, horizon_days: int = 7) -> DataFrame:
+    """What was known of each user at the end of an active day, and whether they then stayed away for ``horizon_days``.
+
+    Every feature comes from events up to the day.  Days whose horizon ends after ``last_day`` have no known outcome and
+    are left out.  Windows run over one row per user and day.
+    """
+    daily = daily_watch_metrics(_dated_users(events))
+    by_day = Window.partitionBy("user_id").orderBy(F.unix_date("event_date"))
+    week = by_day.rangeBetween(-6, 0)
+    next_day = F.lead("event_date").over(by_day)
+    known = daily.withColumns(
+        {
+            "watch_seconds_7d": F.sum("total_watch_seconds").over(week),
+            "active_days_7d": F.count("event_date").over(week),
+            "became_inactive": F.coalesce(next_day > F.date_add("event_date", horizon_days), F.lit(True)),
+        }
+    ).where(F.date_add("event_date", horizon_days) <= F.lit(last_day).cast("date"))
+    columns = [*daily.columns, "watch_seconds_7d", "active_days_7d", "top_genre", "genre_affinity_score", "became_inactive"]
+    return known.join(top_genre_as_of_day(events), ["user_id", "event_date"]).select(*columns)
+
+
 def dense_daily_features(events: DataFrame) -> DataFrame:
     """A gap-free daily series per user from first to last active day, zero-filled."""
     d = _dated_users(events).withColumn("event_date", event_date("event_ts"))

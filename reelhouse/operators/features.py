@@ -235,6 +235,29 @@ def feature_drift_report(features: DataFrame) -> DataFrame:
     )
 
 
+QUANTILE_FEATURES = ["total_watch_seconds", "distinct_titles_watched", "completions", "abandons", "genre_affinity_score"]
+
+
+def feature_quantile_drift(features: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per day and numeric feature: exact count, mean and spread beside approximate median and 99th percentile.
+
+    The quantile summaries are values that occur, at most ``1 / accuracy`` of the rows off in rank.  They are built on
+    every task and merged, so a day's rows never meet; NULLs enter no statistic.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in QUANTILE_FEATURES]))
+    values = features.select("event_date", each.alias("each")).select("event_date", "each.*")
+    return (
+        values.groupBy("event_date", "feature")
+        .agg(
+            F.count("value").alias("n"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("stddev"),
+            F.percentile_approx("value", [0.5, 0.99], accuracy).alias("p"),
+        )
+        .select("event_date", "feature", "n", "mean", "stddev", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p99"))
+    )
+
+
 def late_event_impact(silver: DataFrame, grace_days: int = 1) -> DataFrame:
     """Per event day: how many user-days the first daily build got wrong because of late events.
 

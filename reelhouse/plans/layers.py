@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.columns import ntz_literal, utc_now
+from reelhouse.functions.columns import count_where, ntz_literal, utc_now
 from reelhouse.operators import governance, quality
 from reelhouse.operators.dedupe import clean_bronze, dedupe_latest, dedupe_within_run, incremental_by_mark, rows_after
 from reelhouse.operators.features import feature_view_frame, user_features
@@ -29,6 +29,7 @@ from reelhouse.plans.view_sql import feature_view_sql
 from reelhouse.schemas import (
     BRONZE_SCHEMA,
     GOLD_SCHEMA,
+    LANDING_LINES_SCHEMA,
     QUARANTINE_SCHEMA,
     SILVER_JOB,
     SILVER_SCHEMA,
@@ -40,6 +41,7 @@ from reelhouse.sources.marks import MarkStore
 from reelhouse.sources.tables import (
     SnapshotTable,
     append_partitioned,
+    observed_write,
     read_table,
     scan_or_empty,
     table_path,
@@ -360,6 +362,42 @@ def retract_run(spark: SparkSession, tables_dir: str, run_id: str | None = None)
     return gold_now.read()
 
 
+def erase_users_job(
+    lines: DataFrame, bronze_df: DataFrame, silver_df: DataFrame, user_ids: list[str], tables: dict[str, SnapshotTable]
+) -> list[tuple[str, int, int]]:
+    """Store all four layers without the given users; returns each layer's name, rows before and rows erased.
+
+    A landing line goes if it holds an id between double quotes anywhere, even in broken JSON.  Ids are compared exactly.
+    Features depend on a user's own events only, so Gold without the users equals Gold rebuilt from the remaining Silver.
+    Rows are counted while they are written.  Inputs stay as they are, so a stopped erasure is simply repeated.
+    """
+    quoted = F.array(*[F.lit(f'"{u}"') for u in user_ids]).cast("array<string>")
+    theirs = F.coalesce(F.col("user_id").isin(*user_ids), F.lit(False)) if user_ids else F.lit(False)
+    named = F.coalesce(F.exists(quoted, lambda u: F.col("line").contains(u)), F.lit(False))
+    gold = user_features(dedupe_latest(silver_df)).select(*GOLD_SCHEMA.fieldNames())
+    report = []
+    for layer, rows, erased in (("landing", lines, named), ("bronze", bronze_df, theirs), ("silver", silver_df, theirs), ("gold", gold, theirs)):
+        table = tables[layer]
+        counts = observed_write(rows, lambda d, e=erased, t=table: t.overwrite(d.where(~e)), erased=count_where(erased))
+        report.append((layer, counts["rows"], counts["erased"] or 0))
+    return report
+
+
+def erase_users(spark: SparkSession, tables_dir: str, user_ids: tuple[str, ...] = ("U000000001",)) -> DataFrame:
+    """Remove users from landing files, Bronze, Silver and Gold; per layer, the rows before, erased and after."""
+    work = new_work_dir(spark, "erase_users")
+    tables = {
+        "landing": SnapshotTable(spark, f"{work}/landing_lines", LANDING_LINES_SCHEMA),
+        "bronze": SnapshotTable(spark, f"{work}/bronze_events", BRONZE_SCHEMA, "ingestion_batch_ts"),
+        "silver": SnapshotTable(spark, f"{work}/silver_events", SILVER_SCHEMA, "ingestion_batch_ts"),
+        "gold": gold_snapshot(spark, f"{work}/user_features"),
+    }
+    lines = read_table(spark, tables_dir, "landing_lines")
+    report = erase_users_job(lines, bronze(spark, tables_dir), silver(spark, tables_dir), list(user_ids), tables)
+    counts = spark.createDataFrame(report, "layer string, rows_before long, rows_erased long")
+    return counts.withColumn("rows_after", F.col("rows_before") - F.col("rows_erased"))
+
+
 def recluster_job(df: DataFrame, snapshot: SnapshotTable, by: str = "ingestion_batch_ts", num_files: int | None = None) -> int:
     """Rewrite a table range-clustered on ``by`` as a new snapshot; readers switch once it is complete.
 

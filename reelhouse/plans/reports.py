@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.operators import activity, approx, cooccurrence, governance, models, quality, serving, titles, viewings
 from reelhouse.operators.dedupe import clean_bronze, rows_after
 from reelhouse.operators.features import daily_metrics, daily_watch_metrics, user_features
 from reelhouse.operators.features import feature_drift_report as feature_drift
+from reelhouse.operators.features import feature_quantile_drift as quantile_drift
 from reelhouse.operators.features import late_event_impact as late_impact
 from reelhouse.plans.common import bronze, events, silver, silver_mark
 from reelhouse.sources.tables import read_table
@@ -325,3 +327,15 @@ def serving_feature_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users whose latest features change through the pending Bronze increment, with the new row."""
     pending = clean_bronze(rows_after(bronze(spark, tables_dir), silver_mark(spark, tables_dir)))
     return serving.serving_feature_delta(silver(spark, tables_dir), pending)
+
+
+def feature_quantile_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and numeric Gold feature: mean, spread, approximate median and 99th percentile."""
+    return quantile_drift(user_features(events(spark, tables_dir)))
+
+
+def labelled_churn_features(spark: SparkSession, tables_dir: str, horizon_days: int = 7) -> DataFrame:
+    """Daily user features without look-ahead, with whether the user then stayed away for ``horizon_days``."""
+    dated = silver(spark, tables_dir).where("user_id is not null")
+    last = dated.agg(F.max(F.to_date("event_ts"))).collect()[0][0]
+    return activity.labelled_churn_features(events(spark, tables_dir), last, horizon_days)

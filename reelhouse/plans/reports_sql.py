@@ -546,3 +546,24 @@ SELECT ingestion_run_id, bronze_ingested_at, CAST(sum(e) AS BIGINT) AS expected_
        coalesce(bronze_ingested_at <= {CURRENT_MARK}, false) AS covered_by_mark
 FROM facts GROUP BY 1, 2
 """
+
+LABELLED_CHURN_FEATURES_SQL = f"""
+WITH {E}, {DAILY_CTE}, genres AS ({TOP_GENRE_AS_OF_DAY_SQL}),
+d AS (SELECT * FROM daily WHERE user_id IS NOT NULL AND event_date IS NOT NULL)
+SELECT a.*, a.completions = 0 AND a.abandons >= 1 AS churn_risk_flag, g.top_genre, g.genre_affinity_score,
+       (SELECT CAST(sum(total_watch_seconds) AS BIGINT) FROM d b WHERE b.user_id = a.user_id AND a.event_date - b.event_date BETWEEN 0 AND 6) AS watch_seconds_7d,
+       (SELECT count(*) FROM d b WHERE b.user_id = a.user_id AND a.event_date - b.event_date BETWEEN 0 AND 6) AS active_days_7d,
+       NOT EXISTS (SELECT 1 FROM d b WHERE b.user_id = a.user_id AND b.event_date - a.event_date BETWEEN 1 AND 7) AS became_inactive
+FROM d a JOIN genres g ON a.user_id = g.user_id AND a.event_date = g.event_date
+WHERE a.event_date + 7 <= (SELECT max(event_date) FROM d)
+"""
+
+ERASE_USERS_SQL = f"""
+WITH gold AS ({GOLD_USER_FEATURES_SQL}),
+facts AS (
+  SELECT 'landing' AS layer, contains(line, '"U000000001"') AS erased FROM landing_lines
+  UNION ALL SELECT 'bronze', user_id IS NOT DISTINCT FROM 'U000000001' FROM bronze_events
+  UNION ALL SELECT 'silver', user_id IS NOT DISTINCT FROM 'U000000001' FROM silver_events
+  UNION ALL SELECT 'gold', user_id IS NOT DISTINCT FROM 'U000000001' FROM gold)
+SELECT layer, count(*) AS rows_before, count(*) FILTER (erased) AS rows_erased, count(*) FILTER (NOT erased) AS rows_after FROM facts GROUP BY 1
+"""

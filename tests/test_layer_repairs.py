@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import quality
 from reelhouse.operators.dedupe import clean_bronze, dedupe_within_run, latest_events
-from reelhouse.operators.features import user_features
+from reelhouse.operators.features import feature_quantile_drift, user_features
 from reelhouse.operators.serving import serving_feature_delta, serving_rows
-from reelhouse.plans.layers import gold_snapshot, retract_run_job
-from reelhouse.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
+from reelhouse.plans.layers import erase_users_job, gold_snapshot, retract_run_job
+from reelhouse.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, LANDING_LINES_SCHEMA, SILVER_SCHEMA
 from reelhouse.sources.tables import SnapshotTable
 from tests.events_fixture import EXPECTED_GOLD, RUN1_AT, RUN2_AT, bronze_frame
 
@@ -91,3 +91,28 @@ def test_runs_with_two_ingestion_times_and_clocks_ahead(spark):
     assert (row.latest_watch_seconds, row.max_watch_seconds) == (10, 400)
     ahead = bronze.withColumn("ingestion_batch_ts", F.col("bronze_ingested_at") + F.expr("interval 0.5 second"))
     assert {r.max_delay_seconds for r in quality.ingestion_latency_report(ahead, silver_frame(bronze)).collect()} == {-1}
+
+
+def test_erased_users_leave_every_layer(spark, tmp_path):
+    bronze = bronze_frame(spark)
+    silver = silver_frame(bronze)
+    lines = spark.createDataFrame([("f", 1, '{"user_id": "U1"}'), ("f", 2, '{"x": "U1"'), ("f", 3, "U1"), ("f", 4, '"U12"')], LANDING_LINES_SCHEMA)
+    schemas = {"landing": LANDING_LINES_SCHEMA, "bronze": BRONZE_SCHEMA, "silver": SILVER_SCHEMA, "gold": GOLD_SCHEMA}
+    tables = {name: SnapshotTable(spark, f"{tmp_path}/{name}", schema) for name, schema in schemas.items()}
+    report = erase_users_job(lines, bronze, silver, ["U1", "U1", "u2"], tables)
+    assert report == [("landing", 4, 2), ("bronze", 12, 6), ("silver", 11, 5), ("gold", 9, 3)]
+    left = {name: table.read() for name, table in tables.items()}
+    assert ordered(left["gold"]) == ordered(user_features(latest_events(left["silver"])))
+    again = erase_users_job(left["landing"], left["bronze"], left["silver"], ["U1"], tables)
+    assert [(before, erased) for _, before, erased in again] == [(2, 0), (6, 0), (6, 0), (6, 0)]
+    assert {erased for *_, erased in erase_users_job(lines, bronze, silver, [], tables)} == {0}
+
+
+def test_quantiles_of_skewed_features(spark):
+    rows = [("u", dt.date(2026, 6, 1), i**3, i % 3, 0, None, "g", 0.5, False) for i in range(5000)] + [("v", None, None, 1, 1, 1, "g", None, True)]
+    got = {(r.event_date, r.feature): r for r in feature_quantile_drift(spark.createDataFrame(rows, GOLD_SCHEMA)).collect()}
+    seconds = got[dt.date(2026, 6, 1), "total_watch_seconds"]
+    assert abs(round(seconds.p50 ** (1 / 3)) - 2500) <= 5 and abs(round(seconds.p99 ** (1 / 3)) - 4950) <= 5
+    assert seconds.mean == sum(i**3 for i in range(5000)) / 5000 and len(got) == 10
+    empty, single = got[None, "total_watch_seconds"], got[None, "completions"]
+    assert tuple(empty)[2:] == (0, None, None, None, None) and tuple(single)[2:] == (1, 1.0, None, 1.0, 1.0)

@@ -22,6 +22,7 @@ CASES = {
     "event_quarantine": (layers.event_quarantine, layers_sql.EVENT_QUARANTINE_SQL),
     "bronze_recluster": (layers.bronze_recluster, layers_sql.BRONZE_RECLUSTER_SQL),
     "bronze_change_feed": (ingest.bronze_change_feed, layers_sql.BRONZE_CHANGE_FEED_SQL),
+    "erase_users": (layers.erase_users, reports_sql.ERASE_USERS_SQL),
     "retract_run": (layers.retract_run, layers_sql.RETRACT_RUN_SQL),
     "serving_feature_delta": (reports.serving_feature_delta, layers_sql.SERVING_FEATURE_DELTA_SQL),
     "run_all_layers": (layers.run_all_layers, layers_sql.RUN_ALL_LAYERS_SQL),
@@ -39,7 +40,7 @@ abandon_time_histogram hourly_viewing_profile genre_daily_share device_daily_usa
 genre_transitions watch_seconds_percentiles silver_pending_rows next_silver_mark silver_crash_audit redelivery_corrections
 duplicate_delivery_report late_arrival_report stage_row_counts lineage_by_run ingestion_latency_report partner_row_filter
 feature_drift_report content_catalog_conflicts late_event_impact silver_reconciliation peak_concurrent_viewings
-shared_accounts""".split()
+shared_accounts labelled_churn_features""".split()
 
 for _name in REPORTS:
     CASES[_name] = (getattr(reports, _name), getattr(reports_sql, f"{_name.upper()}_SQL"))
