@@ -58,11 +58,6 @@ def genre_watch_time(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id", "genre").agg(F.sum("watch_seconds").alias("genre_watch_seconds"))
 
 
-def user_watch_time(events: DataFrame) -> DataFrame:
-    """All-time seconds per user; NULL when every value is NULL."""
-    return events.groupBy("user_id").agg(F.sum("watch_seconds").alias("user_watch_seconds"))
-
-
 def genre_shares(events: DataFrame) -> DataFrame:
     """Each genre's share of the user's all-time watch seconds; the NULL user is a group too.
 
@@ -161,18 +156,6 @@ def attach_ranked(daily: DataFrame, ranked: DataFrame, rank: int = 1, rank_col:
     return daily.join(r, cond, "left").drop("_ranked_user", rank_col)
 
 
-def top_genre_by_seconds(events: DataFrame) -> DataFrame:
-    """The warehouse form of the top-genre rule: the genre with the most seconds.
-
-    The NULL user keeps a row here too; the equality join drops it.
-    """
-    return (
-        rank_genres(events)
-        .where(F.col("genre_rank") == 1)
-        .select("user_id", F.col("genre").alias("top_genre"))
-    )
-
-
 def feature_view_frame(events: DataFrame) -> DataFrame:
     """Daily features with the seconds-ranked top genre and no score column."""
     daily = daily_watch_metrics(events)

@@ -287,11 +287,6 @@ def churn_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.churn_risk_model(events(spark, tables_dir))
 
 
-def user_features_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily feature table computed without writing it."""
-    return user_features(events(spark, tables_dir))
-
-
 # Added monitoring reports
 
 
