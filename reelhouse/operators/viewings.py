@@ -59,8 +59,10 @@ def shared_accounts(events: DataFrame) -> DataFrame:
     don't count.
     """
     known = events.where(F.col("user_id").isNotNull() & F.col("device").isNotNull() & ~F.col("device").isin("unknown", ""))
-    # One exchange by user and hour serves every step below; a busy user is spread over hours.
-    pieces = hourly_pieces(known, "user_id", "device").repartition("user_id", *_HOUR)
+    # One exchange by user and hour serves every step below; a busy user is spread over hours.  Its partitions are
+    # numbered, as Spark would else merge these short rows into few partitions that need gigabytes to sort.
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = hourly_pieces(known, "user_id", "device").repartition(partitions, "user_id", *_HOUR)
     devices = _steps(pieces, "user_id", "device").withColumn("on", _running("step", "user_id", "device"))
     before = F.col("on") - F.col("step")
     switch = (F.col("on") > 0).cast("int") - (before > 0).cast("int")

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from reelhouse.operators.dedupe import clean_bronze, latest_events
+from reelhouse.operators.viewings import shared_accounts
 from tests.events_fixture import bronze_frame
 
 
@@ -22,3 +23,7 @@ def test_copies_are_sorted_only_after_the_exchange(silver):
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
     assert any("Sort [" in line for line in lines[:exchange])
     assert not any("Sort [" in line for line in lines[exchange:])
+
+
+def test_short_viewing_rows_keep_their_number_of_partitions(silver):
+    assert "REPARTITION_BY_NUM" in plan(shared_accounts(latest_events(silver)))
