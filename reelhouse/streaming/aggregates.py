@@ -9,21 +9,15 @@ readers take the latest version of each group.
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from reelhouse.functions.columns import count_where, event_date, parse_event_time
 from reelhouse.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from reelhouse.session import new_work_dir
-from reelhouse.sources.tables import table_path
-from reelhouse.streaming.common import latest_values, publish_updates, stream_table
+from reelhouse.sources.tables import scan_or_empty, table_path
+from reelhouse.streaming.common import drain, latest_values, publish_updates, stream_table, write_batch
 
 
 def read_published(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
@@ -72,59 +66,50 @@ def streaming_hourly_title_plays(spark: SparkSession, tables_dir: str, max_files
     return read_published(spark, f"{work}/updates", ["window_start", "content_id"], ["window_start", "content_id", "plays"])
 
 
-# Functions of this module run inside Python tasks; pickle them by value so
-# executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+ALERT_KEYS = ["user_id", "event_date"]
 ALERT_SCHEMA = "user_id string, event_date date, abandons long, action string"
-ALERT_STATE_SCHEMA = "completions long, abandons long"
-
-
-def _alert_transitions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    completions, abandons = state.get if state.exists else (0, 0)
-    before = completions == 0 and abandons >= 1
-    for pdf in batches:
-        completions += int((pdf["event_type"] == "play_complete").sum())
-        abandons += int((pdf["event_type"] == "abandon").sum())
-    state.update((completions, abandons))
-    now = completions == 0 and abandons >= 1
-    if now and not before:
-        action = "alert"
-    elif now:
-        action = "update"
-    elif before:
-        action = "withdraw"
-    else:
-        return
-    yield pd.DataFrame({"user_id": [key[0]], "event_date": [key[1]], "abandons": [abandons], "action": [action]})
-
-
-def churn_alert_events(silver_stream: DataFrame) -> DataFrame:
-    """Alert, update and withdrawal events per user-day as Silver rows stream in.
-
-    State per user-day is two counters; only the per-group counts of the
-    micro-batch pass through Python.
-    """
-    rows = silver_stream.select("user_id", event_date("event_ts").alias("event_date"), "event_type")
-    return rows.groupBy("user_id", "event_date").applyInPandasWithState(
-        _alert_transitions, ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
 
 
-ALERT_KEYS = ["user_id", "event_date"]
+def churn_counts(silver_stream: DataFrame) -> DataFrame:
+    """Streaming completions and abandons per user-day, over Silver rows as given."""
+    return daily_watch_totals(silver_stream).select(*ALERT_KEYS, "completions", "abandons")
+
+
+def alert_events(counts: DataFrame, standing: DataFrame) -> DataFrame:
+    """Alert, update and withdrawal events of the user-days in ``counts``, given the alerts ``standing`` so far."""
+    old = standing.select(F.col("user_id").alias("_user"), F.col("event_date").alias("_day"), F.lit(True).alias("_before"))
+    same = F.col("user_id").eqNullSafe(F.col("_user")) & F.col("event_date").eqNullSafe(F.col("_day"))
+    now, before = (F.col("completions") == 0) & (F.col("abandons") >= 1), F.col("_before").isNotNull()
+    action = F.when(now & before, "update").when(now, "alert").when(before, "withdraw")
+    events = counts.join(old, same, "left").select(*ALERT_KEYS, "abandons", action.alias("action"))
+    return events.where("action is not null")
 
 
 def publish_alerts(silver_stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Store each micro-batch's alert, update and withdrawal events."""
-    publish_updates(churn_alert_events(silver_stream), path, checkpoint, "append")
+    """Store each micro-batch's alert, update and withdrawal events.
 
+    Which alerts stood before a batch is read from the events of earlier batches, so a replayed batch finds the same.
+    """
+    stored = StructType.fromDDL(f"{ALERT_SCHEMA}, batch_id int")
 
-def current_alerts(spark: SparkSession, path: str) -> DataFrame:
+    def publish(counts: DataFrame, batch_id: int) -> None:
+        earlier = scan_or_empty(counts.sparkSession, path, stored).where(F.col("batch_id") < batch_id)
+        write_batch(alert_events(counts, standing_alerts(earlier)), path, batch_id)
+
+    drain(churn_counts(silver_stream).writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+
+
+def standing_alerts(events: DataFrame) -> DataFrame:
     """User-days whose latest alert event is not a withdrawal."""
-    latest = read_published(spark, path, ALERT_KEYS, [*ALERT_KEYS, "abandons", "action"])
+    latest = latest_values(events, ALERT_KEYS, [*ALERT_KEYS, "abandons", "action"])
     return latest.where(F.col("action") != "withdraw").drop("action")
 
 
+def current_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts that stand after all stored micro-batches."""
+    return standing_alerts(spark.read.parquet(path))
+
+
 def streaming_churn_alerts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raise and withdraw churn alerts from the Silver stream; read the alerts standing at the end."""
     work = new_work_dir(spark, "streaming_churn_alerts")

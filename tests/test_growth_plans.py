@@ -6,6 +6,7 @@ import pytest
 
 from reelhouse.operators.dedupe import clean_bronze, latest_events
 from reelhouse.operators.viewings import shared_accounts
+from reelhouse.streaming.aggregates import alert_events
 from tests.events_fixture import bronze_frame
 
 
@@ -27,3 +28,13 @@ def test_copies_are_sorted_only_after_the_exchange(silver):
 
 def test_short_viewing_rows_keep_their_number_of_partitions(silver):
     assert "REPARTITION_BY_NUM" in plan(shared_accounts(latest_events(silver)))
+
+
+def test_alert_actions_follow_from_counts_without_python(spark):
+    day = dt.date(2026, 6, 1)
+    counts = [("new", day, 0, 1), ("again", day, 0, 2), ("done", day, 1, 1), ("early", day, 1, 1), (None, None, 0, 3)]
+    now = spark.createDataFrame(counts, "user_id string, event_date date, completions long, abandons long")
+    before = spark.createDataFrame([("again", day, 1), ("done", day, 1), (None, None, 1)], "user_id string, event_date date, abandons long")
+    events = alert_events(now, before)
+    assert {r.user_id: r.action for r in events.collect()} == {"new": "alert", "again": "update", "done": "withdraw", None: "update"}
+    assert "Pandas" not in plan(events)
