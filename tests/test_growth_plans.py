@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from reelhouse.operators.dedupe import clean_bronze, latest_events
+from reelhouse.operators.models import churn_training_frame
 from reelhouse.operators.viewings import shared_accounts
 from reelhouse.streaming.aggregates import alert_events
 from tests.events_fixture import bronze_frame
@@ -30,6 +31,11 @@ def test_short_viewing_rows_keep_their_number_of_partitions(silver):
     assert "REPARTITION_BY_NUM" in plan(shared_accounts(latest_events(silver)))
 
 
+def test_churn_model_reads_stored_daily_rows(silver):
+    text = plan(churn_training_frame(latest_events(silver)))
+    assert "distinct_titles_watched" in text and "content_id" not in text
+
+
 def test_alert_actions_follow_from_counts_without_python(spark):
     day = dt.date(2026, 6, 1)
     counts = [("new", day, 0, 1), ("again", day, 0, 2), ("done", day, 1, 1), ("early", day, 1, 1), (None, None, 0, 3)]
