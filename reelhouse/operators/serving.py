@@ -11,9 +11,13 @@ from reelhouse.operators.ranking import top_n_per_group
 
 
 def serving_rows(features: DataFrame) -> DataFrame:
-    """Each known user's features of their latest day; users and days that are NULL have none."""
-    dated = features.where(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
-    return top_n_per_group(dated, ["user_id"], [F.col("event_date").desc()], 1)
+    """Each known user's features of their latest day; users and days that are NULL have none.
+
+    Users and days are tested after ranking and as one value.  Spark would move earlier tests into only one of the two
+    branches over the deduplicated events, and could not reuse its shuffle for the other.
+    """
+    latest = top_n_per_group(features, ["user_id"], [F.col("event_date").desc_nulls_last()], 1)
+    return latest.where(F.when(F.col("user_id").isNotNull(), F.col("event_date")).isNotNull())
 
 
 def serving_feature_delta(silver: DataFrame, increment: DataFrame) -> DataFrame:
@@ -21,8 +25,10 @@ def serving_feature_delta(silver: DataFrame, increment: DataFrame) -> DataFrame:
 
     Features depend on the user's own events only, so the old and the new rows are built for
     the users of the increment alone.  Rows that stay the same are left out.
+
+    These users are found by hash, as sorting would put a very active user's whole history in order in one task.
     """
-    touched = increment.select("user_id").where("user_id is not null").distinct()
+    touched = increment.select("user_id").where("user_id is not null").distinct().hint("shuffle_hash")
     rows = lambda events: serving_rows(user_features(latest_events(events.join(touched, "user_id", "left_semi"))))
     values = [c for c in FEATURE_COLUMNS if c != "user_id"]
     before = rows(silver).select("user_id", F.struct(*values).alias("before"))

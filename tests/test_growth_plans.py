@@ -6,6 +6,7 @@ import pytest
 
 from reelhouse.operators.dedupe import clean_bronze, latest_events
 from reelhouse.operators.models import churn_training_frame
+from reelhouse.operators.serving import serving_feature_delta
 from reelhouse.operators.viewings import shared_accounts
 from reelhouse.streaming.aggregates import alert_events
 from tests.events_fixture import bronze_frame
@@ -44,3 +45,22 @@ def test_alert_actions_follow_from_counts_without_python(spark):
     events = alert_events(now, before)
     assert {r.user_id: r.action for r in events.collect()} == {"new": "alert", "again": "update", "done": "withdraw", None: "update"}
     assert "Pandas" not in plan(events)
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Plans as for tables too large to broadcast."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_serving_changes_read_each_version_once_and_never_sort_a_users_history(silver, large_tables):
+    text = plan(serving_feature_delta(silver, silver))
+    events = [line for line in text.splitlines() if "REPARTITION_BY_COL" in line and "Exchange hashpartitioning" in line and "Reused" not in line]
+    assert len(events) == 2
+    assert "ShuffledHashJoin" in text
