@@ -8,6 +8,8 @@ from reelhouse.operators.dedupe import clean_bronze, latest_events
 from reelhouse.operators.models import churn_training_frame
 from reelhouse.operators.serving import serving_feature_delta
 from reelhouse.operators.viewings import shared_accounts
+from reelhouse.plans.layers import gold_refresh_job
+from reelhouse.schemas import GOLD_SCHEMA
 from reelhouse.streaming.aggregates import alert_events
 from tests.events_fixture import bronze_frame
 
@@ -64,3 +66,14 @@ def test_serving_changes_read_each_version_once_and_never_sort_a_users_history(s
     events = [line for line in text.splitlines() if "REPARTITION_BY_COL" in line and "Exchange hashpartitioning" in line and "Reused" not in line]
     assert len(events) == 2
     assert "ShuffledHashJoin" in text
+
+
+def test_refresh_finds_touched_users_without_sorting_their_history(silver, large_tables):
+    class Shown:
+        def overwrite(self, df):
+            self.plan = plan(df)
+
+    shown = Shown()
+    stored = silver.sparkSession.createDataFrame([], GOLD_SCHEMA)
+    gold_refresh_job(stored, silver, silver, shown)
+    assert "ShuffledHashJoin" in shown.plan
