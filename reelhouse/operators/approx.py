@@ -18,10 +18,10 @@ from reelhouse.functions.columns import event_date
 # error is five standard deviations; small groups are counted almost exactly
 # by the sketch's sparse (linear-counting) range.
 DISTINCT_RSD = 0.01
-# Per-group counters for the many small user-day groups: 2% keeps each
-# register array at a few kilobytes while 5% stays beyond two and a half
-# standard deviations.
-SMALL_GROUP_RSD = 0.02
+# Base-2 logarithm of the registers for the many small user-day groups: 5% is
+# three standard deviations.  A sketch lists what it has seen until that would
+# take more room than registers, so a small group needs only a few bytes.
+SMALL_GROUP_LG_K = 12
 # Rank accuracy of the quantile summaries: 1/10000 of n, well inside 1%.
 QUANTILE_ACCURACY = 10000
 # Upper limit of the frequent-items sketch.
@@ -45,8 +45,10 @@ def approx_title_reach(events: DataFrame) -> DataFrame:
 
 
 def approx_distinct_titles_per_user_day(events: DataFrame) -> DataFrame:
+    # The sketch would skip an empty text; its hash is a value like any other.
+    title = F.when(F.col("content_id").isNotNull(), F.xxhash64("content_id"))
     return events.groupBy("user_id", event_date("event_ts").alias("event_date")).agg(
-        F.approx_count_distinct("content_id", SMALL_GROUP_RSD).cast("double").alias("est_distinct_titles")
+        F.hll_sketch_estimate(F.hll_sketch_agg(title, SMALL_GROUP_LG_K)).cast("double").alias("est_distinct_titles")
     )
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from reelhouse.operators.approx import approx_distinct_titles_per_user_day
 from reelhouse.operators.dedupe import clean_bronze, latest_events
 from reelhouse.operators.models import churn_training_frame
 from reelhouse.operators.serving import serving_feature_delta
@@ -77,3 +78,11 @@ def test_refresh_finds_touched_users_without_sorting_their_history(silver, large
     stored = silver.sparkSession.createDataFrame([], GOLD_SCHEMA)
     gold_refresh_job(stored, silver, silver, shown)
     assert "ShuffledHashJoin" in shown.plan
+
+
+def test_distinct_titles_are_sketched_in_the_size_of_the_group(spark):
+    at = dt.datetime(2026, 6, 1, 12)
+    rows = [("u", f"t{i}", at) for i in range(9)] + [("u", "t1", at), ("u", "", at), ("u", None, at), ("v", None, at)]
+    found = approx_distinct_titles_per_user_day(spark.createDataFrame(rows, "user_id string, content_id string, event_ts timestamp_ntz"))
+    assert {r.user_id: r.est_distinct_titles for r in found.collect()} == {"u": 10.0, "v": 0.0}
+    assert "approx_count_distinct" not in plan(found)
