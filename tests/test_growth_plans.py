@@ -7,6 +7,7 @@ import pytest
 from reelhouse.operators.approx import approx_distinct_titles_per_user_day
 from reelhouse.operators.dedupe import clean_bronze, latest_events
 from reelhouse.operators.models import churn_training_frame
+from reelhouse.operators.quality import duplicate_delivery_report
 from reelhouse.operators.serving import serving_feature_delta
 from reelhouse.operators.viewings import shared_accounts
 from reelhouse.plans.layers import gold_refresh_job
@@ -86,3 +87,10 @@ def test_distinct_titles_are_sketched_in_the_size_of_the_group(spark):
     found = approx_distinct_titles_per_user_day(spark.createDataFrame(rows, "user_id string, content_id string, event_ts timestamp_ntz"))
     assert {r.user_id: r.est_distinct_titles for r in found.collect()} == {"u": 10.0, "v": 0.0}
     assert "approx_count_distinct" not in plan(found)
+
+
+def test_deliveries_are_counted_only_after_the_exchange(spark):
+    lines = plan(duplicate_delivery_report(bronze_frame(spark))).splitlines()
+    spread = [i for i, line in enumerate(lines) if "REPARTITION_BY_NUM" in line]
+    assert len(spread) == 2
+    assert not any("Aggregate" in line for i in spread for line in lines[i : i + 3])
