@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import count_where, event_date, safe_share
 from reelhouse.operators.features import daily_watch_metrics
-from reelhouse.operators.sequences import DEFAULT_CHUNK_SECONDS, running_count, seconds_since_epoch, with_previous
+from reelhouse.operators.sequences import DEFAULT_CHUNK_SECONDS, seconds_since_epoch, time_chunks
 
 
 def _dated_users(events: DataFrame) -> DataFrame:
@@ -29,50 +29,66 @@ def week_start(day) -> F.Column:
 
 
 def sessionize(events: DataFrame, gap_minutes: int = 30, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Tag each event with ``session_no``: a new session starts after a gap above ``gap_minutes``.
+    """One row per viewing session: its bounds, counts, seconds and titles.
 
     A gap of exactly ``gap_minutes`` continues the session and equal times stay
     together.  Rows with NULL user or time are left out.
-    """
-    rows = _dated_users(events)
-    tie = ["content_id", "event_type"]
-    d = with_previous(rows, "user_id", "event_ts", tie, ["event_ts"], chunk_seconds)
-    gap = seconds_since_epoch(F.col("event_ts")) - seconds_since_epoch(F.col("prev_event_ts"))
-    d = d.withColumn("_new_session", (~F.col("has_prev")) | (gap > gap_minutes * 60))
-    d = running_count(d, "user_id", "event_ts", tie, "_new_session", "session_no")
-    return d.drop("_chunk", "_new_session", "prev_event_ts", "has_prev")
-
 
-def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """One row per viewing session with its bounds, events, seconds, titles and completions."""
-    return (
-        sessionize(events, gap_minutes)
-        .groupBy("user_id", "session_no")
+    Each user's time is cut into chunks, and the events of a chunk are first
+    summed up into pieces without a longer gap.  Only the pieces, whose number
+    in a chunk is bounded by its length, meet per user, where neighbours with
+    a short gap between them are joined into sessions.
+    """
+    rows = time_chunks(_dated_users(events), "event_ts", chunk_seconds)
+    done = F.col("event_type") == "play_complete"
+    pieces = (
+        _number_sessions(rows, ["user_id", "_chunk"], "event_ts", "event_ts", gap_minutes)
+        .groupBy("user_id", "_chunk", "session_no")
         .agg(
             F.min("event_ts").alias("session_start"),
             F.max("event_ts").alias("session_end"),
             F.count(F.lit(1)).alias("events"),
             F.sum("watch_seconds").alias("watch_seconds"),
-            F.count_distinct("content_id").alias("titles"),
-            count_where(F.col("event_type") == "play_complete").alias("completions"),
+            count_where(done).alias("completions"),
+            F.collect_set("content_id").alias("titles"),
+            F.collect_set(F.when(done, F.col("content_id"))).alias("titles_completed"),
+        )
+        .drop("_chunk", "session_no")
+    )
+    different = lambda c: F.size(F.array_distinct(F.flatten(F.collect_list(c)))).cast("long").alias(c)
+    return (
+        _number_sessions(pieces, ["user_id"], "session_start", "session_end", gap_minutes)
+        .groupBy("user_id", "session_no")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            *[F.sum(c).alias(c) for c in ("events", "watch_seconds", "completions")],
+            different("titles"),
+            different("titles_completed"),
         )
-        .select("user_id", "session_start", "session_end", "events", "watch_seconds", "titles", "completions")
+    )
+
+
+def _number_sessions(df: DataFrame, keys: list[str], start: str, end: str, gap_minutes: int) -> DataFrame:
+    """Add ``session_no``, which rises at each row starting more than ``gap_minutes`` after the one before it."""
+    in_time = Window.partitionBy(*keys).orderBy(start)
+    gap = seconds_since_epoch(F.col(start)) - seconds_since_epoch(F.lag(end).over(in_time))
+    return df.withColumn("_new", F.coalesce(gap > gap_minutes * 60, F.lit(True)).cast("long")).withColumn(
+        "session_no", F.sum("_new").over(in_time)
+    )
+
+
+def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """One row per viewing session with its bounds, events, seconds, titles and completions."""
+    return sessionize(events, gap_minutes).select(
+        "user_id", "session_start", "session_end", "events", "watch_seconds", "titles", "completions"
     )
 
 
 def binge_sessions(events: DataFrame, gap_minutes: int = 30, min_completions: int = 3) -> DataFrame:
     """Sessions with at least ``min_completions`` completions."""
-    done = F.col("event_type") == "play_complete"
     return (
         sessionize(events, gap_minutes)
-        .groupBy("user_id", "session_no")
-        .agg(
-            F.min("event_ts").alias("session_start"),
-            F.max("event_ts").alias("session_end"),
-            count_where(done).alias("completions"),
-            F.count_distinct(F.when(done, F.col("content_id"))).alias("titles_completed"),
-            F.sum("watch_seconds").alias("watch_seconds"),
-        )
         .where(F.col("completions") >= min_completions)
         .select("user_id", "session_start", "session_end", "completions", "titles_completed", "watch_seconds")
     )

@@ -4,8 +4,8 @@ A window partitioned by user alone sends all of a user's events to one task;
 an account holding a third of all rows would then stall the job.  These
 helpers split each user's timeline into fixed time chunks and partition the
 row-level windows by ``(user, chunk)``.  What crosses a chunk boundary (the
-previous row, a running count) is carried through a per-chunk summary table,
-which has one row per user and chunk and is tiny next to the events.
+previous row) is carried through a per-chunk summary table, which has one row
+per user and chunk.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ def seconds_since_epoch(ts: Column) -> Column:
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
-def _chunk(ts: Column, chunk_seconds: int) -> Column:
-    return F.floor(seconds_since_epoch(ts) / F.lit(chunk_seconds)).cast("long")
+def time_chunks(df: DataFrame, ts: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Add ``_chunk``, the number of the fixed time chunk that holds ``ts``."""
+    return df.withColumn("_chunk", F.floor(seconds_since_epoch(F.col(ts)) / F.lit(chunk_seconds)).cast("long"))
 
 
 def _join_chunks(rows: DataFrame, chunks: DataFrame, key: str) -> DataFrame:
@@ -47,7 +48,7 @@ def with_previous(
     nearest earlier non-empty chunk of the same key.
     """
     order_cols = [ts] + tiebreak
-    d = df.withColumn("_chunk", _chunk(F.col(ts), chunk_seconds))
+    d = time_chunks(df, ts, chunk_seconds)
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
 
     # Last row of each chunk under the same order: a struct max where a NULL
@@ -76,19 +77,3 @@ def with_previous(
         "has_prev", F.when(first_in_chunk, F.col("_prev_chunk_last").isNotNull()).otherwise(F.lit(True))
     )
     return out.drop("_prev_chunk_last")
-
-
-def running_count(df: DataFrame, key: str, ts: str, tiebreak: list[str], flag: str, out: str) -> DataFrame:
-    """Running number of rows with ``flag`` true, per ``key`` in time order (needs ``_chunk``).
-
-    Within a chunk it is a window sum; the offset of earlier chunks comes from
-    a prefix sum over the per-chunk totals.
-    """
-    order_cols = [F.col(c).asc_nulls_last() for c in [ts] + tiebreak]
-    in_chunk = Window.partitionBy(key, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    d = df.withColumn("_in_chunk", F.sum(F.col(flag).cast("long")).over(in_chunk))
-    totals = d.groupBy(key, "_chunk").agg(F.sum(F.col(flag).cast("long")).alias("_chunk_total"))
-    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(key, "_chunk", F.coalesce(F.sum("_chunk_total").over(before), F.lit(0)).alias("_offset"))
-    d = _join_chunks(d, totals, key)
-    return d.withColumn(out, F.col("_offset") + F.col("_in_chunk")).drop("_in_chunk", "_offset")

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from reelhouse.operators.activity import binge_sessions, user_sessions
 from reelhouse.operators.approx import approx_distinct_titles_per_user_day
 from reelhouse.operators.dedupe import clean_bronze, latest_events
 from reelhouse.operators.models import churn_training_frame
@@ -94,3 +95,19 @@ def test_deliveries_are_counted_only_after_the_exchange(spark):
     spread = [i for i, line in enumerate(lines) if "REPARTITION_BY_NUM" in line]
     assert len(spread) == 2
     assert not any("Aggregate" in line for i in spread for line in lines[i : i + 3])
+
+
+def test_sessions_shuffle_events_twice_and_join_across_hours(spark):
+    at = lambda h, m, s=0: dt.datetime(2026, 6, 1, h, m, s)
+    rows = [
+        ("u", "a", "play_complete", at(9, 50), 5), ("u", "a", "play_complete", at(10, 20), None), ("u", "b", "abandon", at(10, 50), 7),
+        ("u", "b", "play_complete", at(11, 20, 1), None), ("u", None, "play_start", at(11, 20, 1), None), ("v", "a", "play_start", at(10, 0), 1),
+        (None, "a", "play_start", at(10, 0), 1), ("u", "a", "play_start", None, 1),
+    ]
+    events = spark.createDataFrame(rows, "user_id string, content_id string, event_type string, event_ts timestamp_ntz, watch_seconds long")
+    sessions = user_sessions(events)
+    assert sorted(tuple(r) for r in sessions.collect()) == [
+        ("u", at(9, 50), at(10, 50), 3, 12, 2, 2), ("u", at(11, 20, 1), at(11, 20, 1), 2, None, 1, 1), ("v", at(10, 0), at(10, 0), 1, 1, 1, 0)
+    ]
+    assert [tuple(r) for r in binge_sessions(events, min_completions=2).collect()] == [("u", at(9, 50), at(10, 50), 2, 1, 12)]
+    assert plan(user_sessions(events)).count("Exchange hashpartitioning") == 2
