@@ -19,9 +19,9 @@ from reelhouse.functions.columns import event_date
 # by the sketch's sparse (linear-counting) range.
 DISTINCT_RSD = 0.01
 # Base-2 logarithm of the registers for the many small user-day groups: 5% is
-# three standard deviations.  A sketch lists what it has seen until that would
+# six standard deviations.  A sketch lists what it has seen until that would
 # take more room than registers, so a small group needs only a few bytes.
-SMALL_GROUP_LG_K = 12
+SMALL_GROUP_LG_K = 14
 # Rank accuracy of the quantile summaries: 1/10000 of n, well inside 1%.
 QUANTILE_ACCURACY = 10000
 # Upper limit of the frequent-items sketch.
