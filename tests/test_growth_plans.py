@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from reelhouse.operators import models
 from reelhouse.operators.activity import binge_sessions, user_sessions
 from reelhouse.operators.approx import approx_distinct_titles_per_user_day
 from reelhouse.operators.dedupe import clean_bronze, latest_events
@@ -42,6 +43,19 @@ def test_churn_model_reads_stored_daily_rows(silver):
     assert "distinct_titles_watched" in text and "content_id" not in text
 
 
+def test_users_and_titles_are_numbered_from_stored_ratings(silver, monkeypatch):
+    inputs, number = [], models.dense_ids
+
+    def recorded(values, *columns):
+        inputs.append(plan(values))
+        return number(values, *columns)
+
+    monkeypatch.setattr(models, "dense_ids", recorded)
+    models.title_recommendations(latest_events(silver), rank=2, max_iter=1)
+    assert len(inputs) == 2
+    assert not any("event_type" in text for text in inputs)
+
+
 def test_alert_actions_follow_from_counts_without_python(spark):
     day = dt.date(2026, 6, 1)
     counts = [("new", day, 0, 1), ("again", day, 0, 2), ("done", day, 1, 1), ("early", day, 1, 1), (None, None, 0, 3)]
