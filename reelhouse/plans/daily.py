@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators.dedupe import latest_events
 from reelhouse.operators.features import user_features
 from reelhouse.plans.layers import load_after, read_layer, silver_build_job
-from reelhouse.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, LOADED_FILES_SCHEMA, SILVER_JOB, SILVER_SCHEMA
+from reelhouse.schemas import BRONZE_SCHEMA, EVENT_KEY, GOLD_SCHEMA, LOADED_FILES_SCHEMA, SILVER_JOB, SILVER_SCHEMA
 from reelhouse.sources.landing import bronze_rows, landing_files, scan_json_lines
 from reelhouse.sources.marks import MarkStore
 from reelhouse.sources.tables import scan_or_empty, write_load
@@ -74,7 +74,7 @@ class DailyLayers:
     def _gold_path(self, covered: _dt.datetime) -> str:
         return f"{self.root}/gold/user_features/as_of={covered:%Y%m%dT%H%M%S%f}"
 
-    def load_bronze(self, landing: str, run_start: _dt.datetime, run_id: str | None = None) -> tuple[int, int]:
+    def load_bronze(self, landing: str | list[str], run_start: _dt.datetime, run_id: str | None = None) -> tuple[int, int]:
         """Append the records of all files below ``landing`` that no finished load has; returns files and rows.
 
         The names of the new files pass through the driver, as they do in any Spark scan of files.
@@ -106,12 +106,15 @@ class DailyLayers:
         covered = self.marks.current(SILVER_JOB)
         if covered is None or covered == self.marks.current(GOLD_JOB):
             return
-        features = user_features(latest_events(self.silver())).select(*GOLD_SCHEMA.fieldNames())
+        # A load of Silver holds each event once and loads differ in ingestion time, so that time alone
+        # decides between copies.  No other column is needed to rank them, and none is shuffled for it.
+        silver = self.silver().select(*EVENT_KEY, "genre", "watch_seconds", "bronze_ingested_at")
+        features = user_features(latest_events(silver)).select(*GOLD_SCHEMA.fieldNames())
         features.write.mode("overwrite").parquet(self._gold_path(covered))
         self.marks.save(GOLD_JOB, covered)
 
-    def run(self, landing: str, run_start: _dt.datetime, run_id: str | None = None) -> DailyRun:
-        """One day's run over the landing folder; also the way to finish a run that was stopped."""
+    def run(self, landing: str | list[str], run_start: _dt.datetime, run_id: str | None = None) -> DailyRun:
+        """One day's run over the landing folder or folders; also the way to finish a run that was stopped."""
         files, bronze = self.load_bronze(landing, run_start, run_id)
         silver = self.build_silver(run_start)
         self.build_gold()

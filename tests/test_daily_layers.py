@@ -62,6 +62,22 @@ def test_runs_continue_from_each_other(spark, tmp_path):
     assert idle == DailyRun(0, 0, 0, run.gold_rows, run.gold_watch_seconds)
 
 
+def test_several_folders_are_loaded_and_features_read_only_what_they_need(spark, tmp_path, monkeypatch):
+    read, build = [], daily.user_features
+
+    def recorded(rows):
+        read.append(set(rows.columns))
+        return build(rows)
+
+    monkeypatch.setattr(daily, "user_features", recorded)
+    folders, layers = [tmp_path / "day1", tmp_path / "day2"], DailyLayers(spark, str(tmp_path / "tables"))
+    for number, folder in enumerate(folders):
+        write_file(folder, f"events_{number}.json", events(number))
+    run = layers.run([str(folder) for folder in folders], START)
+    assert (run.files_loaded, run.bronze_rows) == (2, 80)
+    assert not read[0] & {"content_title", "source_file", "ingestion_run_id", "silver_processed_at"}
+
+
 @pytest.mark.parametrize("stage", ["bronze rows", "silver rows", "silver mark", "gold rows"])
 def test_a_stopped_run_is_finished_by_the_next(spark, tmp_path, monkeypatch, stage):
     landing = tmp_path / "landing"
