@@ -1,6 +1,8 @@
 """Plans whose tasks, shuffles and Python calls must not grow with the size of a table's files."""
 
 import datetime as dt
+import subprocess
+import sys
 
 import pytest
 
@@ -12,6 +14,7 @@ from reelhouse.operators.models import churn_training_frame
 from reelhouse.operators.quality import duplicate_delivery_report
 from reelhouse.operators.serving import serving_feature_delta
 from reelhouse.operators.viewings import shared_accounts
+from reelhouse.plans import features
 from reelhouse.plans.layers import gold_refresh_job
 from reelhouse.schemas import GOLD_SCHEMA
 from reelhouse.streaming.aggregates import alert_events
@@ -34,6 +37,29 @@ def test_copies_are_sorted_only_after_the_exchange(silver):
     assert not any("Sort [" in line for line in lines[exchange:])
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        features.silver_dedupe_across_runs,
+    ],
+)
+def test_reports_never_sort_events_where_they_are_read(spark, silver, tmp_path, report):
+    silver.write.parquet(f"{tmp_path}/silver_events.parquet")
+    lines = plan(report(spark, str(tmp_path))).splitlines()
+    spread = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    assert "Scan parquet" in lines[-1]
+    assert not any("Sort [" in line for line in lines[spread:])
+
+
+def test_sessions_bound_the_rows_a_shuffling_task_holds():
+    script = (
+        "from reelhouse.session import build_session; "
+        "print(build_session('local[1]').sparkContext.getConf().get('spark.shuffle.spill.maxSizeInBytesForSpillThreshold'))"
+    )
+    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, check=True)
+    assert done.stdout.split()[-1] == "512m"
+
+
 def test_short_viewing_rows_keep_their_number_of_partitions(silver):
     assert "REPARTITION_BY_NUM" in plan(shared_accounts(latest_events(silver)))
 
