@@ -14,7 +14,7 @@ from reelhouse.operators.models import churn_training_frame
 from reelhouse.operators.quality import duplicate_delivery_report
 from reelhouse.operators.serving import serving_feature_delta
 from reelhouse.operators.viewings import shared_accounts
-from reelhouse.plans import features
+from reelhouse.plans import features, reports
 from reelhouse.plans.layers import gold_refresh_job
 from reelhouse.schemas import GOLD_SCHEMA
 from reelhouse.streaming.aggregates import alert_events
@@ -41,6 +41,7 @@ def test_copies_are_sorted_only_after_the_exchange(silver):
     "report",
     [
         features.silver_dedupe_across_runs,
+        reports.approx_top_titles,
     ],
 )
 def test_reports_never_sort_events_where_they_are_read(spark, silver, tmp_path, report):
