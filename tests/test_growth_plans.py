@@ -43,6 +43,7 @@ def test_copies_are_sorted_only_after_the_exchange(silver):
         features.silver_dedupe_across_runs,
         reports.approx_top_titles,
         reports.approx_daily_active_users,
+        reports.approx_title_reach,
     ],
 )
 def test_reports_never_sort_events_where_they_are_read(spark, silver, tmp_path, report):
