@@ -48,6 +48,7 @@ def test_copies_are_sorted_only_after_the_exchange(silver):
         reports.genre_daily_share,
         reports.genre_pivot_per_user,
         reports.new_users_per_day,
+        reports.user_device_mix,
     ],
 )
 def test_reports_never_sort_events_where_they_are_read(spark, silver, tmp_path, report):
